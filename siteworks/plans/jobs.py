@@ -99,3 +99,64 @@ masked_user_emails = _read(accounts.masked_user_emails)
 login_eligibility = _read(accounts.login_eligibility)
 match_accounts = _read(accounts.match_accounts)
 access_decisions = _read(_access_decisions)
+
+
+def parse_api_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Typed change records of the request log; unparsable bodies go to quarantine."""
+    from siteworks.sources.requests import request_records
+
+    records, quarantine = request_records(load_tables(spark, root).api_requests)
+    folder = run_folder(spark, "parse_api_requests")
+    write_snapshot(records, folder, "requetes")
+    write_snapshot(quarantine, folder, "quarantaine")
+    return read_snapshot(spark, folder, "requetes")
+
+
+def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """The constraint report of all tracking tables, written as a table."""
+    from siteworks.operators.quality import validate_constraints as report
+
+    folder = run_folder(spark, "validate_constraints")
+    write_snapshot(report(load_tables(spark, root)), folder, "violations")
+    return read_snapshot(spark, folder, "violations")
+
+
+def create_table_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Create stored copies of all tracking tables in a new folder and report them."""
+    from siteworks.sources.snapshots import create_table_snapshots as create
+
+    folder = run_folder(spark, "create_table_snapshots")
+    return create(spark, root, f"{folder}/tables")
+
+
+def budget_json_export(spark: SparkSession, root: str) -> DataFrame:
+    """Each project's budget page as a JSON document, also written as JSON lines."""
+    from siteworks.sources.snapshots import budget_documents, export_json_lines
+
+    docs = budget_documents(finance.project_budget(load_tables(spark, root), nested=True))
+    folder = run_folder(spark, "budget_json_export")
+    write_snapshot(docs, folder, "documents")
+    docs = read_snapshot(spark, folder, "documents")
+    export_json_lines(docs, f"{folder}/json")
+    return docs
+
+
+def stream_project_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-project ledger totals kept current by a stream over both ledgers."""
+    from siteworks.streaming.ledger import run_totals_stream
+
+    return run_totals_stream(spark, root, run_folder(spark, "stream_project_totals"), by="projet")
+
+
+def stream_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly ledger totals kept current by a stream over both ledgers."""
+    from siteworks.streaming.ledger import run_totals_stream
+
+    return run_totals_stream(spark, root, run_folder(spark, "stream_monthly_totals"), by="mois")
+
+
+def stream_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Expense and revenue posts applied as the request log arrives as a stream."""
+    from siteworks.streaming.ledger import run_ledger_ingest
+
+    return run_ledger_ingest(spark, root, run_folder(spark, "stream_ledger_ingest"))

@@ -112,3 +112,21 @@ def as_date(text: Column) -> Column:
 def is_missing(text: Column) -> Column:
     """Missing in the service's sense: NULL, empty text or the number 0."""
     return text.isNull() | (text == "") | (text.rlike(PLAIN_NUMBER) & (text.try_cast("double") == 0))
+
+
+PARSED_COLUMNS = ("seq", "received_at", "actor_id", "method", "route", "cible", "cible2", "format", "valide")
+
+
+def request_records(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log as typed change records, and the quarantine of unparsable bodies.
+
+    Records keep each request once with its route, target ids, body format and
+    validity; the quarantine holds the requests whose body does not parse, as
+    received.
+    """
+    parsed = parse_requests(api_requests)
+    records = parsed.select(*PARSED_COLUMNS)
+    quarantine = parsed.where(~F.col("valide")).select(
+        "seq", "received_at", "actor_id", "method", "path", "content_type", "body"
+    )
+    return records, quarantine
