@@ -31,6 +31,27 @@ def _violations(df: DataFrame, table: str, cond: Column, regle: str, colonne: st
     )
 
 
+def _row_rules(table: str) -> list[tuple[Column, str, str]]:
+    rules = [(F.col(c).isNull(), "requis", c) for c in REQUIRED.get(table, ())]
+    rules += [(F.length(c) > n, "longueur", c) for c, n in MAX_LENGTH.get(table, {}).items()]
+    rules += [(F.col(c).isNotNull() & ~F.col(c).isin(*v), "valeur", c) for c, v in ALLOWED.get(table, {}).items()]
+    return rules
+
+
+def _row_violations(df: DataFrame, table: str) -> DataFrame | None:
+    """All row-level rules of a table checked in one scan."""
+    rules = _row_rules(table)
+    if not rules:
+        return None
+    hits = F.array_compact(F.array(*[
+        F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(regle).alias("regle"), F.lit(col).alias("colonne")))
+        for cond, regle, col in rules
+    ]))
+    return df.select(*_keys(table), F.explode(hits).alias("_v")).select(
+        F.lit(table).alias("table"), "id", "id2", F.col("_v.regle").alias("regle"), F.col("_v.colonne").alias("colonne")
+    )
+
+
 def validate_constraints(t: Tables) -> DataFrame:
     """Every row that breaks a rule: requis, longueur, valeur, doublon or reference.
 
@@ -42,12 +63,9 @@ def validate_constraints(t: Tables) -> DataFrame:
         if table == "api_requests":
             continue
         df = t.get(table)
-        for col in REQUIRED.get(table, ()):
-            parts.append(_violations(df, table, F.col(col).isNull(), "requis", col))
-        for col, limit in MAX_LENGTH.get(table, {}).items():
-            parts.append(_violations(df, table, F.length(col) > limit, "longueur", col))
-        for col, values in ALLOWED.get(table, {}).items():
-            parts.append(_violations(df, table, F.col(col).isNotNull() & ~F.col(col).isin(*values), "valeur", col))
+        rows = _row_violations(df, table)
+        if rows is not None:
+            parts.append(rows)
         key_cols = ["etape_id", "intervenant_id"] if table == LINK_TABLE else ["id"]
         repeated = df.groupBy(*key_cols).count().where(F.col("count") > 1)
         parts.append(_violations(repeated, table, F.lit(True), "doublon", "id"))
