@@ -65,15 +65,18 @@ def percent_half_away(part: Column, whole: Column) -> Column:
 
 
 def distinct_by(df: DataFrame, key: str | list[str], *cols: str) -> DataFrame:
-    """Keep one row per key after projecting ``cols``.
-
-    Used for tables whose repeated rows are identical copies. The projection
-    comes first, so only the needed columns are shuffled; map-side partial
-    aggregation removes copies before the shuffle.
+    """One row per key of a table whose rows sharing that key are identical copies.
+
+    The projection to the key and ``cols`` comes first, so only the needed
+    columns are shuffled. Because copies are identical, a plain ``distinct`` of
+    the projection keeps exactly one row per key; it plans as a hash aggregate
+    with map-side partial de-duplication (``dropDuplicates`` on a key would
+    keep ``first`` values of text columns and fall back to a sort-based
+    aggregate).
     """
     keys = [key] if isinstance(key, str) else list(key)
     wanted = list(dict.fromkeys(keys + list(cols))) if cols else df.columns
-    return df.select(*wanted).dropDuplicates(keys)
+    return df.select(*wanted).distinct()
 
 
 def empty_like(df: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def latest_notifications(t: Tables, n: int = FEED_SIZE) -> DataFrame:
     """
     w = Window.partitionBy("utilisateur_id").orderBy(newest_first("created_at"), F.col("id"))
     ranked = t.notifications.withColumn("rang", F.dense_rank().over(w)).where(F.col("rang") <= n)
-    return ranked.dropDuplicates(["id"]).select(
+    return ranked.distinct().select(
         "id", "utilisateur_id", "lu", "type", "message", "created_at", F.col("rang").cast("int")
     )
 

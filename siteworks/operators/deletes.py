@@ -261,7 +261,7 @@ def delete_photos(t: Tables) -> ChangeSet:
         _first_wins(reqs, ["cible"], (F.col("decision") == 200) & F.col("_found"), "introuvable",
                     [(F.col("decision") != 200, "acces")]).select(*REQUEST_COLS, "cible", "motif")
     )
-    urls = t.photos.select(F.col("id").alias("cible"), F.col("url").alias("_url")).dropDuplicates(["cible"])
+    urls = t.photos.select(F.col("id").alias("cible"), F.col("url").alias("_url")).distinct()
     result = decided.join(urls, "cible", "left").select(
         "seq", "cible", resultat().alias("resultat"), "motif", F.when(F.col("motif").isNull(), F.col("_url")).alias("url")
     )

@@ -20,6 +20,7 @@ from siteworks.functions.expr import (
     sum_or_zero,
 )
 from siteworks.model import MONEY, TOTAL
+from siteworks.session import materialize
 from siteworks.sources.tables import Tables
 
 LEDGERS = {"depenses": "categorie", "revenus": "source"}
@@ -220,8 +221,9 @@ def monthly_cash_trend(t: Tables, months: int = 12) -> DataFrame:
 def _top_entries(t: Tables, ledger: str, k: int) -> DataFrame:
     key = LEDGERS[ledger]
     cols = ["chantier_id", "etape_id", "description", "montant", key, "date"]
-    # Limit first: a per-partition top-k, merged on one task, then a join of k rows.
-    top = _entries(t, ledger, *cols).orderBy(newest_first("montant"), "id").limit(k)
+    # Limit first: a per-partition top-k, merged on one task. The k rows are
+    # materialized once, so the ledger is not scanned again for the name join.
+    top = materialize(_entries(t, ledger, *cols).orderBy(newest_first("montant"), "id").limit(k))
     names = t.chantiers.select(F.col("id").alias("chantier_id"), F.col("nom").alias("chantier"))
     # The k chosen rows bound the broadcast side; the project scan is filtered by
     # them before the join, so no shuffle of the project table is needed.
