@@ -155,8 +155,9 @@ def mark_notifications_read(t: Tables) -> ChangeSet:
 def mark_all_notifications_read(t: Tables) -> ChangeSet:
     """'Mark all as read' requests over all of the requester's notifications.
 
-    ``nb`` counts the notifications that were not read just before the request:
-    the unread count for the first accepted request of a user, 0 for repeats.
+    ``nb`` counts the requester's notifications that were not read just before
+    the request: the unread count until the first accepted request of that
+    user, 0 afterwards (a repeat finds nothing left to mark).
     """
     reqs = requests_for(t, "PUT", "/api/notifications/tous/lus").withColumn(
         "motif", first_failure((F.col("decision") != 200, "acces"))
@@ -171,7 +172,8 @@ def mark_all_notifications_read(t: Tables) -> ChangeSet:
         .join(unread, "actor_id", "left")
         .select(
             *REQUEST_COLS, "motif",
-            F.when(F.col("motif").isNull(), F.when(F.col("seq") == F.col("_first"), F.coalesce("_unread", F.lit(0))).otherwise(F.lit(0)))
+            F.when(F.col("_first").isNotNull() & (F.col("seq") > F.col("_first")), F.lit(0))
+            .otherwise(F.coalesce("_unread", F.lit(0)))
             .cast("bigint").alias("nb"),
         )
     )
