@@ -63,9 +63,16 @@ def list_projects(t: Tables) -> DataFrame:
     return t.chantiers.orderBy(newest_first("created_at"), "id")
 
 
-def list_contractors(t: Tables) -> DataFrame:
-    """All contractors by nom, then prenom (binary order, NULLs last), then id."""
-    return t.intervenants.orderBy(oldest_first("nom"), oldest_first("prenom"), "id")
+def list_contractors(t: Tables, collation: str | None = None) -> DataFrame:
+    """All contractors by nom, then prenom (NULLs last), then id.
+
+    Text compares by code points unless a ``collation`` such as ``'fr'`` or
+    ``'UNICODE_CI'`` is given, in which case names sort by that collation.
+    """
+    def key(c: str) -> Column:
+        return oldest_first(F.col(c) if collation is None else F.collate(F.col(c), collation))
+
+    return t.intervenants.orderBy(key("nom"), key("prenom"), "id")
 
 
 def stages_with_crew(t: Tables) -> DataFrame:

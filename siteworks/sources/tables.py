@@ -85,3 +85,17 @@ def write_snapshot(df: DataFrame, folder: str, name: str) -> str:
 def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table written by ``write_snapshot``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def scan_jdbc(spark: SparkSession, name: str, url: str, properties: dict[str, str],
+              lower: int, upper: int, partitions: int) -> DataFrame:
+    """Read one tracking table from a relational database over JDBC.
+
+    The read is split into ``partitions`` ranges of ``id`` between ``lower`` and
+    ``upper`` so executors read in parallel; the declared schema is applied by
+    casting, so a value that does not fit fails the job.
+    """
+    df = spark.read.jdbc(url, name, column="id", lowerBound=lower, upperBound=upper,
+                         numPartitions=partitions, properties=properties)
+    schema = SCHEMAS[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
