@@ -59,13 +59,19 @@ def _with_counts(decided: DataFrame, counts: list[DataFrame]) -> DataFrame:
 
 
 def _clear_stage(ledger: DataFrame, stages: DataFrame) -> DataFrame:
-    """Ledger rows pointing to a removed stage keep their row with etape_id NULL."""
+    """Ledger rows pointing to a removed stage keep their row with etape_id NULL.
+
+    Rows without a stage bypass the join: in a shuffled join they would all hash
+    to the partition of the NULL key.
+    """
     gone = stages.select(F.col("id").alias("_gone")).withColumn("_hit", F.lit(True))
-    return (
-        ledger.join(gone, ledger["etape_id"] == gone["_gone"], "left")
+    staged = ledger.where(F.col("etape_id").isNotNull())
+    cleared = (
+        staged.join(gone, staged["etape_id"] == gone["_gone"], "left")
         .withColumn("etape_id", F.when(F.col("_hit").isNull(), F.col("etape_id")))
         .select(*ledger.columns)
     )
+    return cleared.unionByName(ledger.where(F.col("etape_id").isNull()))
 
 
 def delete_projects(t: Tables) -> ChangeSet:

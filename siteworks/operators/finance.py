@@ -109,12 +109,14 @@ def project_budget(t: Tables, nested: bool = False) -> DataFrame:
         return out
     exp = project_expense_breakdown(t)
     rev = project_revenue_breakdown(t)
+    # One element per category or source, sorted by it (NULL first) so the
+    # document is the same on every run.
     exp_lists = exp.groupBy("chantier_id").agg(
-        F.collect_list(F.struct("categorie", "nb_depenses", "total_depenses", "max_depense"))
+        F.sort_array(F.collect_list(F.struct("categorie", "nb_depenses", "total_depenses", "max_depense")))
         .alias("depenses_par_categorie")
     )
     rev_lists = rev.groupBy("chantier_id").agg(
-        F.collect_list(F.struct("source", "nb_revenus", "total_revenus", "max_revenu"))
+        F.sort_array(F.collect_list(F.struct("source", "nb_revenus", "total_revenus", "max_revenu")))
         .alias("revenus_par_source")
     )
     empty_exp = F.array().cast(exp_lists.schema["depenses_par_categorie"].dataType)
