@@ -3,7 +3,7 @@
 import pytest
 
 from siteworks.operators.sql import reference_queries, reference_sql
-from siteworks.plans import jobs
+from siteworks.plans import changes, jobs
 from tests.compare import duckdb_rows, rows_of
 
 
@@ -11,6 +11,7 @@ from tests.compare import duckdb_rows, rows_of
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
-    got = rows_of(getattr(jobs, name)(spark, folder))
+    job = getattr(jobs, name, None) or getattr(changes, name)
+    got = rows_of(job(spark, folder))
     want = duckdb_rows(folder, reference_sql(name))
     assert got == want
