@@ -62,13 +62,18 @@ def resultat() -> Column:
     return F.when(F.col("motif").isNull(), F.lit(APPLIED)).otherwise(F.lit(REFUSED))
 
 
-def exists_in(df: DataFrame, key_col: str, table: DataFrame, flag: str, table_key: str = "id") -> DataFrame:
+def exists_in(df: DataFrame, key_col: str, table: DataFrame, flag: str, table_key: str = "id",
+              unique: bool = True) -> DataFrame:
     """Add boolean ``flag``: whether ``key_col`` names a row of ``table``.
 
-    A left join to the distinct keys of ``table``, so a repeated key cannot
-    multiply the requests.
+    A left join to the keys of ``table``. Keys that may repeat (``unique=False``)
+    are made distinct first, so they cannot multiply the requests; unique keys
+    are joined as they are, with no extra shuffle.
     """
-    keys = table.select(F.col(table_key).alias("_k")).distinct().withColumn(flag, F.lit(True))
+    keys = table.select(F.col(table_key).alias("_k"))
+    if not unique:
+        keys = keys.distinct()
+    keys = keys.withColumn(flag, F.lit(True))
     return (
         df.join(keys, df[key_col] == keys["_k"], "left")
         .drop("_k")

@@ -290,7 +290,7 @@ def delete_users(t: Tables) -> ChangeSet:
     referrers = t.chantiers.select(F.col("createur_id").alias("id")).unionByName(
         t.chantier_documents.select(F.col("uploader_id").alias("id"))
     ).where(F.col("id").isNotNull())
-    reqs = exists_in(reqs, "cible", referrers, "_referenced")
+    reqs = exists_in(reqs, "cible", referrers, "_referenced", unique=False)
     self_target = F.col("cible").eqNullSafe(F.col("actor_id"))
     acceptable = (F.col("decision") == 200) & ~self_target & F.col("_found") & ~F.col("_referenced")
     marked = reqs.withColumn("_ok", F.coalesce(acceptable, F.lit(False)))

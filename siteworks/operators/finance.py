@@ -10,7 +10,7 @@ any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteworks.functions.expr import (
@@ -223,9 +223,13 @@ def monthly_cash_trend(t: Tables, months: int = 12) -> DataFrame:
 def _top_entries(t: Tables, ledger: str, k: int) -> DataFrame:
     key = LEDGERS[ledger]
     cols = ["chantier_id", "etape_id", "description", "montant", key, "date"]
-    # Limit first: a per-partition top-k, merged on one task. The k rows are
-    # materialized once, so the ledger is not scanned again for the name join.
-    top = materialize(_entries(t, ledger, *cols).orderBy(newest_first("montant"), "id").limit(k))
+    # Rank before removing copies: copies share a dense rank, so every map task
+    # keeps only its rows of the k best distinct entries (a partial group limit)
+    # and only those reach the single ranking task; the ledger is never shuffled.
+    # The k entries are written once, so the name join does not rank again.
+    order = Window.orderBy(newest_first("montant"), F.col("id"))
+    ranked = t.get(ledger).select("id", *cols).withColumn("_rank", F.dense_rank().over(order))
+    top = materialize(ranked.where(F.col("_rank") <= k).drop("_rank").distinct())
     names = t.chantiers.select(F.col("id").alias("chantier_id"), F.col("nom").alias("chantier"))
     # The k chosen rows bound the broadcast side; the project scan is filtered by
     # them before the join, so no shuffle of the project table is needed.

@@ -71,7 +71,7 @@ def validate_constraints(t: Tables) -> DataFrame:
         parts.append(_violations(repeated, table, F.lit(True), "doublon", "id"))
     for (table, col), target in REFERENCES.items():
         df = t.get(table)
-        targets = t.get(target).select(F.col("id").alias("_ref")).distinct()
+        targets = t.get(target).select(F.col("id").alias("_ref"))
         dangling = df.where(F.col(col).isNotNull()).join(targets, F.col(col) == F.col("_ref"), "left_anti")
         parts.append(_violations(dangling, table, F.lit(True), "reference", col))
     return reduce(DataFrame.unionByName, parts).distinct()

@@ -59,11 +59,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
     Used where one decided set of changes feeds several outputs (result rows,
-    new snapshots, quarantine): it is computed once, and a lost executor only
-    costs re-reading checkpoint files, not recomputing the plan.
+    new snapshots, quarantine): it is computed once, the plans that follow start
+    from files, and a lost executor only costs re-reading them. (A reliable RDD
+    checkpoint would compute its input a second time to write it.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/siteworks/staged/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
