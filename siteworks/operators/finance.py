@@ -166,9 +166,19 @@ def stage_budget(t: Tables, fanout: bool = False) -> DataFrame:
     )
 
 
+def _movements(t: Tables, ledger: str) -> DataFrame:
+    """One row per entry with (id, category or source, montant, date).
+
+    The category and trend reports share this projection, so inside one plan
+    (the finance report) the copy-removing shuffle of each ledger runs once and
+    is reused.
+    """
+    return _entries(t, ledger, LEDGERS[ledger], "montant", "date")
+
+
 def _portfolio_by(t: Tables, ledger: str, key: str) -> DataFrame:
     return (
-        _entries(t, ledger, key, "montant")
+        _movements(t, ledger)
         .groupBy(key)
         .agg(F.sum("montant").cast(TOTAL).alias("total"), F.count(F.lit(1)).alias("nb"))
     )
@@ -190,12 +200,8 @@ def revenues_by_source(t: Tables) -> DataFrame:
 
 def cash_movements(t: Tables) -> DataFrame:
     """Both ledgers as one list of (type, id, date, montant), duplicates of amount kept."""
-    exp = _entries(t, "depenses", "date", "montant").select(
-        F.lit("depense").alias("type"), "id", "date", "montant"
-    )
-    rev = _entries(t, "revenus", "date", "montant").select(
-        F.lit("revenu").alias("type"), "id", "date", "montant"
-    )
+    exp = _movements(t, "depenses").select(F.lit("depense").alias("type"), "id", "date", "montant")
+    rev = _movements(t, "revenus").select(F.lit("revenu").alias("type"), "id", "date", "montant")
     return exp.unionByName(rev)
 
 
