@@ -82,3 +82,16 @@ def distinct_by(df: DataFrame, key: str | list[str], *cols: str) -> DataFrame:
 def empty_like(df: DataFrame) -> DataFrame:
     """A typed empty frame with the schema of ``df``."""
     return df.where(F.lit(False))
+
+
+def restrict(df: DataFrame, column: str, ids) -> DataFrame:
+    """Keep rows whose ``column`` is in ``ids``: all rows for None, an ``isin``
+    filter (pushed to the scan) for a list, a left semi join for a DataFrame
+    whose first column holds the keys.
+    """
+    if ids is None:
+        return df
+    if isinstance(ids, DataFrame):
+        keys = ids.select(F.col(ids.columns[0]).alias("_key")).distinct()
+        return df.join(keys, df[column] == keys["_key"], "left_semi")
+    return df.where(F.col(column).isin(list(ids)))

@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteworks.functions.expr import distinct_by, newest_first
+from siteworks.functions.expr import distinct_by, newest_first, restrict
 from siteworks.sources.tables import Tables
 
 FEED_SIZE = 50
 
 
-def stage_photos(t: Tables) -> DataFrame:
+def stage_photos(t: Tables, stage_ids=None) -> DataFrame:
     """Every photo, by stage, newest first (NULL time first), then by id."""
-    return t.photos.orderBy("etape_id", newest_first("created_at"), "id")
+    return restrict(t.photos, "etape_id", stage_ids).orderBy("etape_id", newest_first("created_at"), "id")
 
 
-def stage_comments(t: Tables) -> DataFrame:
+def stage_comments(t: Tables, stage_ids=None) -> DataFrame:
     """Comments of existing authors with the author's nom and prenom, newest first per stage."""
     authors = t.utilisateurs.select(F.col("id").alias("utilisateur_id"), "nom", "prenom")
-    comments = distinct_by(t.commentaires, "id")
+    comments = distinct_by(restrict(t.commentaires, "etape_id", stage_ids), "id")
     return (
         comments.join(authors, "utilisateur_id", "inner")
         .select("id", "etape_id", "utilisateur_id", "contenu", "created_at", "nom", "prenom")
@@ -27,7 +27,7 @@ def stage_comments(t: Tables) -> DataFrame:
     )
 
 
-def latest_notifications(t: Tables, n: int = FEED_SIZE) -> DataFrame:
+def latest_notifications(t: Tables, n: int = FEED_SIZE, user_ids=None) -> DataFrame:
     """Each user's ``n`` newest notifications with their rank (1 = newest).
 
     Ranks by created_at descending (NULL first) then id. Repeated copies share a
@@ -36,20 +36,20 @@ def latest_notifications(t: Tables, n: int = FEED_SIZE) -> DataFrame:
     most ``n`` rows per user and partition move, however many a user has.
     """
     w = Window.partitionBy("utilisateur_id").orderBy(newest_first("created_at"), F.col("id"))
-    ranked = t.notifications.withColumn("rang", F.dense_rank().over(w)).where(F.col("rang") <= n)
+    ranked = restrict(t.notifications, "utilisateur_id", user_ids).withColumn("rang", F.dense_rank().over(w)).where(F.col("rang") <= n)
     return ranked.distinct().select(
         "id", "utilisateur_id", "lu", "type", "message", "created_at", F.col("rang").cast("int")
     )
 
 
-def unread_notification_counts(t: Tables, n: int = FEED_SIZE) -> DataFrame:
+def unread_notification_counts(t: Tables, n: int = FEED_SIZE, user_ids=None) -> DataFrame:
     """Unread notifications among each user's ``n`` newest; NULL ``lu`` is unread, 0 if none."""
     unread = (
-        latest_notifications(t, n)
+        latest_notifications(t, n, user_ids)
         .groupBy("utilisateur_id")
         .agg(F.count_if(~F.coalesce(F.col("lu"), F.lit(False))).alias("non_lues"))
     )
-    users = t.utilisateurs.select(F.col("id").alias("utilisateur_id"))
+    users = restrict(t.utilisateurs.select(F.col("id").alias("utilisateur_id")), "utilisateur_id", user_ids)
     return users.join(unread, "utilisateur_id", "left").select(
         "utilisateur_id", F.coalesce("non_lues", F.lit(0)).cast("bigint").alias("non_lues")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from siteworks.functions.expr import (
     distinct_by,
+    restrict,
     newest_first,
     percent_half_away,
     sum_or_zero,
@@ -62,32 +63,33 @@ def _breakdown(t: Tables, ledger: str, key: str, n: str, total: str, largest: st
     )
 
 
-def project_expense_breakdown(t: Tables) -> DataFrame:
+def project_expense_breakdown(t: Tables, ids=None) -> DataFrame:
     """Per project and category: entry count, total (NULL as 0) and largest amount."""
-    return _breakdown(t, "depenses", "categorie", "nb_depenses", "total_depenses", "max_depense")
+    return restrict(_breakdown(t, "depenses", "categorie", "nb_depenses", "total_depenses", "max_depense"), "chantier_id", ids)
 
 
-def project_revenue_breakdown(t: Tables) -> DataFrame:
+def project_revenue_breakdown(t: Tables, ids=None) -> DataFrame:
     """Per project and source: entry count, total (NULL as 0) and largest amount."""
-    return _breakdown(t, "revenus", "source", "nb_revenus", "total_revenus", "max_revenu")
+    return restrict(_breakdown(t, "revenus", "source", "nb_revenus", "total_revenus", "max_revenu"), "chantier_id", ids)
 
 
-def project_expense_stats(t: Tables) -> DataFrame:
+def project_expense_stats(t: Tables, ids=None) -> DataFrame:
     """Per project and category: total (NULL when every amount is NULL) and count."""
     return (
-        _entries(t, "depenses", "chantier_id", "categorie", "montant")
+        restrict(_entries(t, "depenses", "chantier_id", "categorie", "montant"), "chantier_id", ids)
         .groupBy("chantier_id", "categorie")
         .agg(F.sum("montant").cast(TOTAL).alias("total"), F.count(F.lit(1)).alias("count"))
     )
 
 
-def project_budget(t: Tables, nested: bool = False) -> DataFrame:
+def project_budget(t: Tables, nested: bool = False, ids=None) -> DataFrame:
     """Budget use and balance of every project.
 
     alloue is the first non-NULL of budget_total, budget and 0 (a budget_total of
     0 hides budget); utilise and revenu sum the ledgers; pourcentage_utilise is
     100 * utilise / alloue, rounded half away from zero, 0 unless alloue > 0.
     With ``nested`` the per-category and per-source breakdowns are added as lists.
+    ``ids`` restricts the projects (None: all).
     """
     projects = t.chantiers.select(
         F.col("id").alias("chantier_id"),
@@ -105,10 +107,11 @@ def project_budget(t: Tables, nested: bool = False) -> DataFrame:
         F.coalesce("nb_depenses", F.lit(0)).cast("bigint").alias("nb_depenses"),
         F.coalesce("nb_revenus", F.lit(0)).cast("bigint").alias("nb_revenus"),
     )
+    out = restrict(out, "chantier_id", ids)
     if not nested:
         return out
-    exp = project_expense_breakdown(t)
-    rev = project_revenue_breakdown(t)
+    exp = project_expense_breakdown(t, ids)
+    rev = project_revenue_breakdown(t, ids)
     # One element per category or source, sorted by it (NULL first) so the
     # document is the same on every run.
     exp_lists = exp.groupBy("chantier_id").agg(
@@ -129,12 +132,13 @@ def project_budget(t: Tables, nested: bool = False) -> DataFrame:
     )
 
 
-def stage_budget(t: Tables, fanout: bool = False) -> DataFrame:
+def stage_budget(t: Tables, fanout: bool = False, ids=None) -> DataFrame:
     """Expense and revenue totals, distinct entry counts and balance of every stage.
 
     Entries count by etape_id alone. With ``fanout`` the totals reproduce the
     tracking service's inflated figures, where joining both ledgers to the stage
     before summing multiplies each total by the other ledger's entry count.
+    ``ids`` restricts the stages (None: all).
     """
     spent = _ledger_totals(t, "depenses", "etape_id", "e", "nd").where(F.col("etape_id").isNotNull())
     earned = _ledger_totals(t, "revenus", "etape_id", "r", "nr").where(F.col("etape_id").isNotNull())
@@ -154,7 +158,7 @@ def stage_budget(t: Tables, fanout: bool = False) -> DataFrame:
     if fanout:
         e = (e * F.greatest(nr, F.lit(1))).cast(TOTAL)
         r = (r * F.greatest(nd, F.lit(1))).cast(TOTAL)
-    return joined.select(
+    return restrict(joined, "etape_id", ids).select(
         F.col("etape_id").alias("id"),
         "etape",
         "chantier",
@@ -335,7 +339,7 @@ def revenue_ledger(t: Tables, chantier_id=None, source=None) -> DataFrame:
     return _listing(t, "revenus", {"chantier_id": chantier_id, "source": source})
 
 
-def project_expense_listing(t: Tables) -> DataFrame:
+def project_expense_listing(t: Tables, ids=None) -> DataFrame:
     """Every project's expenses, newest first, each carrying its project's total.
 
     The per-project total is aggregated separately and joined back, instead of a
@@ -343,7 +347,7 @@ def project_expense_listing(t: Tables) -> DataFrame:
     is then summed by many tasks, not sorted by one.
     """
     cols = ["chantier_id", "etape_id", "description", "montant", "categorie", "date"]
-    entries = _entries(t, "depenses", *cols)
+    entries = restrict(_entries(t, "depenses", *cols), "chantier_id", ids)
     totals = entries.groupBy("chantier_id").agg(sum_or_zero(F.col("montant")).alias("total"))
     return (
         entries.join(totals, "chantier_id", "left")

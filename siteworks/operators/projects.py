@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteworks.functions.expr import newest_first, oldest_first
+from siteworks.functions.expr import newest_first, oldest_first, restrict
 from siteworks.model import PROJECT_STATUSES, STAGE_STATUSES
 from siteworks.sources.tables import Tables
 
@@ -14,7 +14,7 @@ def _status_counts(statut: Column, statuses: tuple[str, ...], prefix: str = "")
     return [F.count_if(statut == s).alias(f"{prefix}{s}") for s in statuses]
 
 
-def project_progress(t: Tables) -> DataFrame:
+def project_progress(t: Tables, ids=None) -> DataFrame:
     """Stage counts by status and completion percentage of every project.
 
     Stages are counted per project first and then joined, so the join sees one
@@ -24,7 +24,7 @@ def project_progress(t: Tables) -> DataFrame:
     counts = t.etapes.groupBy("chantier_id").agg(
         F.count(F.lit(1)).alias("total"), *_status_counts(F.col("statut"), STAGE_STATUSES)
     )
-    projects = t.chantiers.select(F.col("id").alias("chantier_id"), "nom", "statut")
+    projects = restrict(t.chantiers.select(F.col("id").alias("chantier_id"), "nom", "statut"), "chantier_id", ids)
     joined = projects.join(counts, "chantier_id", "left")
     zero = F.lit(0).cast("bigint")
     total = F.coalesce("total", zero)
@@ -75,7 +75,7 @@ def list_contractors(t: Tables, collation: str | None = None) -> DataFrame:
     return t.intervenants.orderBy(key("nom"), key("prenom"), "id")
 
 
-def stages_with_crew(t: Tables) -> DataFrame:
+def stages_with_crew(t: Tables, project_ids=None, stage_ids=None) -> DataFrame:
     """Every stage with the list of its contractors {id, nom, prenom, role}, by id.
 
     The link table is joined to contractors and aggregated per stage before it
@@ -100,6 +100,7 @@ def stages_with_crew(t: Tables) -> DataFrame:
     stages = t.etapes.select(
         F.col("id").alias("etape_id"), "chantier_id", "titre", "statut", "ordre", "created_at"
     )
+    stages = restrict(restrict(stages, "chantier_id", project_ids), "etape_id", stage_ids)
     return (
         stages.join(crews, "etape_id", "left")
         .orderBy(oldest_first("chantier_id"), oldest_first("ordre"), oldest_first("created_at"), "etape_id")

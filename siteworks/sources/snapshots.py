@@ -65,3 +65,10 @@ def export_json_lines(documents: DataFrame, folder: str) -> str:
     """Write the documents as JSON lines files into a new ``folder``."""
     documents.select("document").write.mode("errorifexists").text(folder)
     return folder
+
+
+def export_json(df: DataFrame, folder: str) -> str:
+    """Write any result as JSON lines into a new ``folder``, keeping nested lists
+    and structs and writing NULL fields as ``null`` instead of dropping them."""
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(folder)
+    return folder

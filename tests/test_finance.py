@@ -97,3 +97,15 @@ def test_finance_report_on_empty_ledgers(spark):
     assert len(row) == 1
     r = row[0]
     assert r.total_depenses == 0 and r.total_revenus == 0 and r.depenses_par_categorie == [] and r.top_5_depenses == []
+
+
+def test_key_filters_restrict_results(spark, data_dir):
+    from siteworks.sources.tables import load_tables
+
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    some = finance.project_budget(t, ids=[1, 2, 3]).collect()
+    assert sorted(r.chantier_id for r in some) == [1, 2, 3]
+    full = {r.chantier_id: r for r in finance.project_budget(t).collect()}
+    assert all(full[r.chantier_id] == r for r in some)
+    by_frame = finance.project_budget(t, ids=spark.createDataFrame([(2,)], "k bigint")).collect()
+    assert [r.chantier_id for r in by_frame] == [2]

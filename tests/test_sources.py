@@ -55,3 +55,13 @@ def test_list_contractors_with_collation(spark):
                                     {"id": 3, "nom": "a", "prenom": "x"}])
     assert [r.id for r in projects.list_contractors(t).collect()] == [2, 3, 1]
     assert [r.id for r in projects.list_contractors(t, collation="UNICODE_CI").collect()][0] == 3
+
+
+def test_export_json_keeps_null_fields(spark):
+    from siteworks.sources.snapshots import export_json
+
+    folder = tempfile.mkdtemp(prefix="export-") + "/out"
+    df = spark.createDataFrame([(1, None, [(1, None)])], "a bigint, b string, c array<struct<x:int,y:string>>")
+    export_json(df, folder)
+    line = json.loads(spark.read.text(folder).collect()[0].value)
+    assert line == {"a": 1, "b": None, "c": [{"x": 1, "y": None}]}
