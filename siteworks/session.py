@@ -37,8 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, as in a local test session, a fresh folder is created and
-    registered so that ``DataFrame.checkpoint`` works too.
+    neither is set in a local session (tests, a laptop), a fresh folder is
+    created and registered. On a cluster an unset folder is an error: a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
@@ -46,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="siteworks-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc._jsc.sc().getCheckpointDir().isDefined():
