@@ -65,3 +65,23 @@ def test_export_json_keeps_null_fields(spark):
     export_json(df, folder)
     line = json.loads(spark.read.text(folder).collect()[0].value)
     assert line == {"a": 1, "b": None, "c": [{"x": 1, "y": None}]}
+
+
+def test_budget_json_export_round_trip(spark, data_dir):
+    from siteworks.plans import jobs
+    from siteworks.sources.tables import load_tables
+
+    folder = f"{data_dir}/sf0.01"
+    docs = {r.chantier_id: json.loads(r.document, parse_float=D) for r in jobs.budget_json_export(spark, folder).collect()}
+    detail = finance.project_budget(load_tables(spark, folder), nested=True).collect()
+    assert len(docs) == len(detail)
+    for row in detail:
+        doc = docs[row.chantier_id]
+        assert doc["chantier_id"] == row.chantier_id
+        for key in ("alloue", "utilise", "revenu", "solde", "pourcentage_utilise", "reste"):
+            assert D(doc["budget"][key]) == row[key]
+        assert (doc["nb_depenses"], doc["nb_revenus"]) == (row.nb_depenses, row.nb_revenus)
+        want = [{k: (None if v is None else v) for k, v in e.asDict().items()} for e in row.depenses_par_categorie]
+        got = [{k: (D(v) if isinstance(v, (int, D)) and k != "nb_depenses" else v) for k, v in e.items()}
+               for e in doc["depenses_par_categorie"]]
+        assert got == want
