@@ -7,7 +7,7 @@ the accounts, instead of one lookup per request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteworks.sources.requests import parse_requests
@@ -54,3 +54,47 @@ def with_decisions(requests: DataFrame, users: DataFrame) -> DataFrame:
 def access_decisions(t: Tables) -> DataFrame:
     """Decision for every distinct logged request: seq, actor_id, decision."""
     return with_decisions(parse_requests(t.api_requests), t.utilisateurs).select("seq", "actor_id", "decision")
+
+
+# Access policies of the service's routes.
+POLICIES = ("tous", "admin", "admin_ou_chef", "utilisateur", "chantier")
+
+
+def policy_decisions(t: Tables, requests: DataFrame) -> DataFrame:
+    """Audit (seq, user_id, policy, chantier_id) requests against the access policies.
+
+    401 for an unknown user, 403 for a user whose statut is not 'actif'. Then by
+    policy: 'tous' passes; 'admin' needs the admin role; 'admin_ou_chef' admin
+    or chef_chantier; 'utilisateur' the plain user role; 'chantier' lets an
+    administrator through, answers 404 for a missing project, lets site managers
+    and users through, and refuses anyone else. Project ownership is not checked.
+    Returns (seq, decision).
+    """
+    users = t.utilisateurs.select(
+        F.col("id").alias("user_id"), F.col("role").alias("_role"), F.col("statut").alias("_statut"),
+        F.lit(True).alias("_known"),
+    )
+    projects = t.chantiers.select(F.col("id").alias("chantier_id"), F.lit(True).alias("_project"))
+    role = F.col("_role")
+    policy = F.col("policy")
+
+    def has(*roles: str) -> Column:
+        return F.coalesce(role.isin(*roles), F.lit(False))
+
+    decision = (
+        F.when(F.col("_known").isNull(), 401)
+        .when(~F.col("_statut").eqNullSafe("actif"), 403)
+        .when(policy == "tous", 200)
+        .when(policy == "admin", F.when(has("admin"), 200).otherwise(403))
+        .when(policy == "admin_ou_chef", F.when(has(*MANAGER_ROLES), 200).otherwise(403))
+        .when(policy == "utilisateur", F.when(has("utilisateur"), 200).otherwise(403))
+        .when(policy == "chantier",
+              F.when(has("admin"), 200).when(F.col("_project").isNull(), 404)
+              .when(has("chef_chantier", "utilisateur"), 200).otherwise(403))
+        .otherwise(403)
+    )
+    return (
+        requests.join(users, "user_id", "left")
+        .join(projects, "chantier_id", "left")
+        .select("seq", decision.cast("int").alias("decision"))
+    )

@@ -149,3 +149,16 @@ def test_carry_forward_equals_brute_force(spark):
         if v is not None:
             last[k] = v
         assert got[(k, s)] == last.get(k)
+
+
+def test_project_policy_decisions(spark):
+    from siteworks.operators.access import policy_decisions
+
+    t = bundle(spark, utilisateurs=USERS, chantiers=PROJECTS)
+    asks = spark.createDataFrame(
+        [(1, 1, "chantier", 99), (2, 2, "chantier", 99), (3, 4, "chantier", 10), (4, 3, "admin", None),
+         (5, 2, "admin_ou_chef", None), (6, 77, "tous", None), (7, 3, "chantier", 10)],
+        "seq bigint, user_id bigint, policy string, chantier_id bigint",
+    )
+    got = {r.seq: r.decision for r in policy_decisions(t, asks).collect()}
+    assert got == {1: 200, 2: 404, 3: 403, 4: 403, 5: 200, 6: 401, 7: 200}
