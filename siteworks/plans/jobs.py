@@ -24,11 +24,11 @@ from siteworks.sources.tables import Tables, load_tables, read_snapshot, write_s
 DEFAULT_TERM = "nord"
 
 
-def _read(fn: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+def _read(fn: Callable[[Tables], DataFrame], doc: str | None = None) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, root: str) -> DataFrame:
         return fn(load_tables(spark, root))
 
-    job.__doc__ = fn.__doc__
+    job.__doc__ = doc or fn.__doc__
     return job
 
 
@@ -55,12 +55,18 @@ def _change(job_name: str, fn: Callable[[Tables], ChangeSet]) -> Callable[[Spark
 
 # Finance
 project_budget = _read(finance.project_budget)
-project_budget_detail = _read(lambda t: finance.project_budget(t, nested=True))
+project_budget_detail = _read(
+    lambda t: finance.project_budget(t, nested=True),
+    "Each project's budget with its expense breakdown by category and revenue breakdown by source as lists.",
+)
 project_expense_breakdown = _read(finance.project_expense_breakdown)
 project_revenue_breakdown = _read(finance.project_revenue_breakdown)
 project_expense_stats = _read(finance.project_expense_stats)
 stage_budget = _read(finance.stage_budget)
-stage_budget_fanout = _read(lambda t: finance.stage_budget(t, fanout=True))
+stage_budget_fanout = _read(
+    lambda t: finance.stage_budget(t, fanout=True),
+    "Stage totals as the tracking service reports them: each ledger multiplied by the other's entry count.",
+)
 expenses_by_category = _read(finance.expenses_by_category)
 revenues_by_source = _read(finance.revenues_by_source)
 monthly_cash_trend = _read(finance.monthly_cash_trend)
@@ -86,10 +92,22 @@ latest_notifications = _read(activity.latest_notifications)
 unread_notification_counts = _read(activity.unread_notification_counts)
 
 # Search
-search_projects = _read(lambda t: search.search_projects(t, DEFAULT_TERM))
-search_stages = _read(lambda t: search.search_stages(t, DEFAULT_TERM))
-search_contractors = _read(lambda t: search.search_contractors(t, DEFAULT_TERM))
-global_search = _read(lambda t: search.global_search(t, DEFAULT_TERM))
+search_projects = _read(
+    lambda t: search.search_projects(t, DEFAULT_TERM),
+    "The ten projects with the smallest ids whose name, address or description contains the term.",
+)
+search_stages = _read(
+    lambda t: search.search_stages(t, DEFAULT_TERM),
+    "The ten stages of existing projects with the smallest ids whose title or description contains the term.",
+)
+search_contractors = _read(
+    lambda t: search.search_contractors(t, DEFAULT_TERM),
+    "The ten contractors with the smallest ids whose name, first name, role or company contains the term.",
+)
+global_search = _read(
+    lambda t: search.global_search(t, DEFAULT_TERM),
+    "The three searches together, tagged by entity, with the number of rows returned.",
+)
 
 # Accounts
 list_users = _read(accounts.list_users)
