@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from siteworks.model import TOTAL
 
@@ -95,3 +96,25 @@ def restrict(df: DataFrame, column: str, ids) -> DataFrame:
         keys = ids.select(F.col(ids.columns[0]).alias("_key")).distinct()
         return df.join(keys, df[column] == keys["_key"], "left_semi")
     return df.where(F.col(column).isin(list(ids)))
+
+
+NULL_BUCKETS = 4096
+
+
+def left_join_spread(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, with NULL keys spread out.
+
+    A left outer join keeps rows whose key is NULL, and a shuffled join would
+    send them all to the partition of the NULL key. Here the join also compares
+    a spreading column: a hash bucket of the row for NULL keys, 0 otherwise (and
+    0 on the right). NULL-key rows then hash over many partitions and still
+    never match. The output has the columns of ``left`` followed by those of
+    ``right`` (without ``right_key`` when it has the same name as ``left_key``).
+    """
+    hashable = [f.name for f in left.schema.fields if not isinstance(f.dataType, (T.VariantType, T.MapType))]
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in hashable]), F.lit(NULL_BUCKETS))
+    lft = left.withColumn("_js", F.when(F.col(left_key).isNull(), spread).otherwise(F.lit(0).cast("bigint")))
+    rgt = right.withColumn("_rjs", F.lit(0).cast("bigint"))
+    joined = lft.join(rgt, (lft[left_key] == rgt[right_key]) & (lft["_js"] == rgt["_rjs"]), "left")
+    keep_right = [c for c in right.columns if not (c == right_key and right_key == left_key)]
+    return joined.select(*[lft[c] for c in left.columns], *[rgt[c] for c in keep_right])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteworks.functions.expr import left_join_spread
 from siteworks.sources.requests import parse_requests
 from siteworks.sources.tables import Tables
 
@@ -44,8 +45,9 @@ def with_decisions(requests: DataFrame, users: DataFrame) -> DataFrame:
         .when(ledger & ~F.coalesce(role.isin(*MANAGER_ROLES), F.lit(False)), 403)
         .otherwise(200)
     )
+    # Requests without an actor are kept off a single NULL-key partition.
     return (
-        requests.join(actors, "actor_id", "left")
+        left_join_spread(requests, actors, "actor_id", "actor_id")
         .withColumn("decision", decision.cast("int"))
         .drop("_role", "_statut", "_known")
     )

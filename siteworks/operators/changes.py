@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteworks.functions.expr import left_join_spread
 from siteworks.operators.access import with_decisions
 from siteworks.sources.requests import parse_requests
 from siteworks.sources.tables import Tables
@@ -75,7 +76,7 @@ def exists_in(df: DataFrame, key_col: str, table: DataFrame, flag: str, table_ke
         keys = keys.distinct()
     keys = keys.withColumn(flag, F.lit(True))
     return (
-        df.join(keys, df[key_col] == keys["_k"], "left")
+        left_join_spread(df, keys, key_col, "_k")
         .drop("_k")
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     )

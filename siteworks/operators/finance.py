@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from siteworks.functions.expr import (
     distinct_by,
+    left_join_spread,
     restrict,
     newest_first,
     percent_half_away,
@@ -318,9 +319,9 @@ def _listing(t: Tables, ledger: str, filters: dict[str, object]) -> DataFrame:
             entries = entries.where(F.col(column) == F.lit(value))
     names = t.chantiers.select(F.col("id").alias("chantier_id"), F.col("nom").alias("chantier"))
     titles = t.etapes.select(F.col("id").alias("etape_id"), F.col("titre").alias("etape"))
+    # Entries without a stage are common: keep them off a single NULL-key partition.
     return (
-        entries.join(names, "chantier_id", "left")
-        .join(titles, "etape_id", "left")
+        left_join_spread(entries.join(names, "chantier_id", "left"), titles, "etape_id", "etape_id")
         .select("id", "chantier_id", "etape_id", "description", "montant", key, "date", "chantier", "etape")
         .orderBy(newest_first("date"), "id")
     )

@@ -46,3 +46,13 @@ def test_like_pattern_escapes():
     assert like_pattern("nord") == "%nord%"
     assert like_pattern("c\\o") == "%co%"
     assert like_pattern("50\\%") == "%50\\%%"
+
+
+def test_left_join_spread_equals_left_join(spark):
+    left = spark.createDataFrame([(1, 10), (2, None), (3, 10), (4, None), (5, 99)], "id bigint, k bigint")
+    right = spark.createDataFrame([(10, "a"), (11, "b")], "k bigint, v string")
+    from siteworks.functions.expr import left_join_spread
+
+    got = sorted(tuple(r) for r in left_join_spread(left, right, "k", "k").collect())
+    want = sorted(tuple(r) for r in left.join(right, "k", "left").select("id", "k", "v").collect())
+    assert got == want
