@@ -20,10 +20,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Initial shuffle partition count for jobs reading ``input_bytes``.
+
+    One partition per ``partition_bytes`` of input (at least 8), so the largest
+    shuffle of a ledger fits executor memory; adaptive execution then coalesces
+    the small ones. About 400,000 for 100 TB.
+    """
+    return max(8, -(-input_bytes // partition_bytes))
+
 
 def build_session(master: str = "local[*]", app: str = "siteworks", **conf: str) -> SparkSession:
     """Create or reuse a session with the recommended settings."""

@@ -56,3 +56,10 @@ def test_left_join_spread_equals_left_join(spark):
     got = sorted(tuple(r) for r in left_join_spread(left, right, "k", "k").collect())
     want = sorted(tuple(r) for r in left.join(right, "k", "left").select("id", "k", "v").collect())
     assert got == want
+
+
+def test_shuffle_partitions_scale_with_input():
+    from siteworks.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
