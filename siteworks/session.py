@@ -86,4 +86,25 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/siteworks/staged/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    _STAGED.append(path)
     return spark.read.parquet(path)
+
+
+# Staged folders written by this process, and only those, may be released.
+_STAGED: list[str] = []
+
+
+def release_staged(spark: SparkSession) -> int:
+    """Delete the staged folders this process wrote with ``materialize``.
+
+    Call it once every output that reads them has been written; returns the
+    number of folders removed. Nothing else is ever deleted.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed
