@@ -88,3 +88,8 @@ def test_match_accounts_email_has_no_name_fallback(spark):
     )
     got = {r.seq: (r.resultat, [c.id for c in r.candidats]) for r in accounts.match_accounts(t, probes).collect()}
     assert got == {10: ("aucun", []), 11: ("ambigu", [1, 2]), 12: ("invalide", [])}
+
+
+def test_mask_emails_on_any_frame(spark):
+    df = spark.createDataFrame([("camille@x.example", 1)], "contact string, n int")
+    assert accounts.mask_emails(df, "contact").collect()[0].contact == "ca*****@x.example"
