@@ -30,14 +30,15 @@ def stage_comments(t: Tables, stage_ids=None) -> DataFrame:
 def latest_notifications(t: Tables, n: int = FEED_SIZE, user_ids=None) -> DataFrame:
     """Each user's ``n`` newest notifications with their rank (1 = newest).
 
-    Ranks by created_at descending (NULL first) then id. Repeated copies share a
-    dense rank, so the per-user limit is applied *before* removing copies: Spark
-    plans a partial per-partition group limit ahead of the shuffle, and only at
-    most ``n`` rows per user and partition move, however many a user has.
+    Ranks by created_at descending (NULL first) then id. Copies are removed
+    first (collapsed map-side before the shuffle, however many there are); the
+    per-user limit then runs partially in every map task, so at most ``n`` rows
+    per user and task reach the ranking, however many a user has.
     """
+    notes = distinct_by(restrict(t.notifications, "utilisateur_id", user_ids), "id")
     w = Window.partitionBy("utilisateur_id").orderBy(newest_first("created_at"), F.col("id"))
-    ranked = restrict(t.notifications, "utilisateur_id", user_ids).withColumn("rang", F.dense_rank().over(w)).where(F.col("rang") <= n)
-    return ranked.distinct().select(
+    ranked = notes.withColumn("rang", F.row_number().over(w)).where(F.col("rang") <= n)
+    return ranked.select(
         "id", "utilisateur_id", "lu", "type", "message", "created_at", F.col("rang").cast("int")
     )
 

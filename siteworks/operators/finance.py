@@ -10,7 +10,7 @@ any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteworks.functions.expr import (
@@ -22,7 +22,6 @@ from siteworks.functions.expr import (
     sum_or_zero,
 )
 from siteworks.model import MONEY, TOTAL
-from siteworks.session import materialize
 from siteworks.sources.tables import Tables
 
 LEDGERS = {"depenses": "categorie", "revenus": "source"}
@@ -234,23 +233,24 @@ def monthly_cash_trend(t: Tables, months: int = 12) -> DataFrame:
 def _top_entries(t: Tables, ledger: str, k: int) -> DataFrame:
     key = LEDGERS[ledger]
     cols = ["chantier_id", "etape_id", "description", "montant", key, "date"]
-    # Rank before removing copies: copies share a dense rank, so every map task
-    # keeps only its rows of the k best distinct entries (a partial group limit)
-    # and only those reach the single ranking task; the ledger is never shuffled.
-    # The k entries are written once, so the name join does not rank again.
-    order = Window.orderBy(newest_first("montant"), F.col("id"))
-    ranked = t.get(ledger).select("id", *cols).withColumn("_rank", F.dense_rank().over(order))
-    top = materialize(ranked.where(F.col("_rank") <= k).drop("_rank").distinct())
-    names = t.chantiers.select(F.col("id").alias("chantier_id"), F.col("nom").alias("chantier"))
-    # The k chosen rows bound the broadcast side; the project scan is filtered by
-    # them before the join, so no shuffle of the project table is needed.
-    wanted = F.broadcast(top.select("chantier_id").distinct())
-    names = names.join(wanted, "chantier_id", "left_semi")
-    return (
-        top.join(names, "chantier_id", "left")
-        .select("id", *cols, "chantier")
-        .orderBy(newest_first("montant"), "id")
+    order = [newest_first("montant"), F.col("id")]
+    # 1. Copies collapse map-side in a distinct of the narrow projection, so even
+    #    an entry copied a billion times costs one row per map task; a
+    #    per-partition top-k then leaves k rows. Only the k chosen keys reach
+    #    the driver (at most k pairs).
+    best = (
+        t.get(ledger).select("id", "montant", "chantier_id").distinct()
+        .orderBy(*order).limit(k).select("id", "chantier_id").collect()
+    )
+    ids = [r.id for r in best]
+    projects = sorted({r.chantier_id for r in best if r.chantier_id is not None})
+    # 2. The k entries and their projects are read with literal key filters,
+    #    which Parquet row-group statistics can skip on; no shuffle of a full table.
+    rows = t.get(ledger).where(F.col("id").isin(ids)).select("id", *cols).distinct()
+    names = t.chantiers.where(F.col("id").isin(projects)).select(
+        F.col("id").alias("chantier_id"), F.col("nom").alias("chantier")
     )
+    return rows.join(names, "chantier_id", "left").select("id", *cols, "chantier").orderBy(*order)
 
 
 def top_expenses(t: Tables, k: int = 5) -> DataFrame:
