@@ -63,9 +63,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="siteworks-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        # A local session without a setting: register a fresh folder on the
+        # context, where the next call finds it.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="siteworks-"))
+        root = sc._jsc.sc().getCheckpointDir().get()
+    elif not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
