@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siteworks.functions.expr import distinct_by
 from siteworks.model import USER_ROLES
 from siteworks.operators.changes import (
+    REQUEST_COLS,
     APPLIED,
     NO_EFFECT,
     REFUSED,
@@ -26,9 +27,6 @@ from siteworks.session import materialize
 from siteworks.sources.requests import field
 from siteworks.sources.tables import Tables
 
-REQUEST_COLS = ["seq", "received_at", "actor_id", "method", "path", "content_type", "body"]
-
-
 def _account_change(t: Tables, method: str, route: str, decide, new_statut: Column | None,
                     new_role: Column | None) -> ChangeSet:
     """Shared shape of the account jobs.

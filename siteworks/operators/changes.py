@@ -18,6 +18,9 @@ from siteworks.operators.access import with_decisions
 from siteworks.sources.requests import parse_requests
 from siteworks.sources.tables import Tables
 
+# Columns of a request as received, kept with every decided request.
+REQUEST_COLS = ["seq", "received_at", "actor_id", "method", "path", "content_type", "body"]
+
 APPLIED = "applique"
 REFUSED = "refuse"
 NO_EFFECT = "sans_effet"
@@ -97,9 +100,7 @@ def with_new_ids(df: DataFrame, table: DataFrame) -> DataFrame:
 
 def quarantine_of(decided: DataFrame) -> DataFrame:
     """Refused requests with their reason and the request as received."""
-    return decided.where(F.col("motif").isNotNull()).select(
-        "seq", "received_at", "actor_id", "method", "path", "content_type", "body", "motif"
-    )
+    return decided.where(F.col("motif").isNotNull()).select(*REQUEST_COLS, "motif")
 
 
 def only_applied(value: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from siteworks.functions.expr import distinct_by
 from siteworks.operators.changes import (
+    REQUEST_COLS,
     APPLIED,
     NO_EFFECT,
     REFUSED,
@@ -31,9 +32,6 @@ from siteworks.operators.sequence import first_per_key
 from siteworks.session import materialize
 from siteworks.sources.tables import Tables
 
-REQUEST_COLS = ["seq", "received_at", "actor_id", "method", "path", "content_type", "body"]
-
-
 def _first_wins(reqs: DataFrame, keys: list[str], acceptable: Column, late_motif: str, early: list[tuple[Column, str]]) -> DataFrame:
     """Decide requests where only the first acceptable one per key applies.
 

@@ -109,6 +109,11 @@ def as_date(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
 
 
+def unreadable(text: Column, parsed: Column) -> Column:
+    """A value was sent (not NULL, not empty) but could not be read as its type."""
+    return text.isNotNull() & (text != "") & parsed.isNull()
+
+
 def is_missing(text: Column) -> Column:
     """Missing in the service's sense: NULL, empty text or the number 0."""
     return text.isNull() | (text == "") | (text.rlike(PLAIN_NUMBER) & (text.try_cast("double") == 0))
