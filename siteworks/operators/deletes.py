@@ -85,7 +85,7 @@ def delete_projects(t: Tables) -> ChangeSet:
     removed = decided.where(F.col("motif").isNull()).select(F.col("cible").alias("chantier_id")).distinct()
     stages = t.etapes.join(removed, "chantier_id", "left_semi")
     stage_ids = stages.select(F.col("id").alias("etape_id"), F.col("chantier_id").alias("cible"))
-    photos = t.photos.join(stage_ids, "etape_id", "inner")
+    photos = t.photos.select("id", "etape_id", "url").distinct().join(stage_ids, "etape_id", "inner")
     docs = t.chantier_documents.join(removed, "chantier_id", "left_semi")
     exp = distinct_by(t.depenses, "id", "chantier_id")
     rev = distinct_by(t.revenus, "id", "chantier_id")
@@ -127,8 +127,8 @@ def delete_stages(t: Tables) -> ChangeSet:
     )
     removed = decided.where(F.col("motif").isNull()).select(F.col("cible").alias("etape_id")).distinct()
     stages = t.etapes.join(removed.withColumnRenamed("etape_id", "id"), "id", "left_semi")
-    links = t.etape_intervenants.join(removed, "etape_id", "left_semi")
-    photos = t.photos.join(removed, "etape_id", "left_semi")
+    links = t.etape_intervenants.join(removed, "etape_id", "left_semi").distinct()
+    photos = t.photos.join(removed, "etape_id", "left_semi").select("id", "etape_id", "url").distinct()
     comments = distinct_by(t.commentaires, "id", "etape_id").join(removed, "etape_id", "left_semi")
     entries = distinct_by(t.depenses, "id", "etape_id").unionByName(distinct_by(t.revenus, "id", "etape_id")).join(
         removed, "etape_id", "left_semi"
@@ -161,7 +161,7 @@ def delete_contractors(t: Tables) -> ChangeSet:
                     [(F.col("decision") != 200, "acces")]).select(*REQUEST_COLS, "cible", "motif")
     )
     removed = decided.where(F.col("motif").isNull()).select(F.col("cible").alias("intervenant_id")).distinct()
-    links = t.etape_intervenants.join(removed, "intervenant_id", "left_semi")
+    links = t.etape_intervenants.join(removed, "intervenant_id", "left_semi").distinct()
     counts = [_count_by(links.withColumnRenamed("intervenant_id", "cible"), "cible", "nb_liens")]
     result = _with_counts(decided, counts).select(
         "seq", "cible", resultat().alias("resultat"), "motif",

@@ -80,7 +80,8 @@ def stages_with_crew(t: Tables, project_ids=None, stage_ids=None) -> DataFrame:
 
     The link table is joined to contractors and aggregated per stage before it
     meets the stages, so the stage join sees one row per stage. Links to unknown
-    contractors drop out in the inner join; stages without crew get ``[]``.
+    contractors drop out in the inner join; a repeated link lists its contractor
+    once; stages without crew get ``[]``.
     """
     people = t.intervenants.select(
         F.col("id").alias("intervenant_id"), "nom", "prenom", "role"
@@ -90,7 +91,7 @@ def stages_with_crew(t: Tables, project_ids=None, stage_ids=None) -> DataFrame:
         .groupBy("etape_id")
         .agg(
             F.sort_array(
-                F.collect_list(
+                F.collect_set(
                     F.struct(F.col("intervenant_id").alias("id"), "nom", "prenom", "role")
                 )
             ).alias("intervenants")

@@ -19,7 +19,7 @@ k AS (SELECT * FROM req WHERE method = 'DELETE' AND route = '/api/chantiers/:id'
 d AS (SELECT k.*, decision = 200 AND EXISTS (SELECT 1 FROM chantiers c WHERE c.id = k.cible) AS ok FROM k),
 w AS (SELECT d.*, COALESCE(ok AND seq = MIN(CASE WHEN ok THEN seq END) OVER (PARTITION BY cible), false) AS wins FROM d),
 s AS (SELECT chantier_id, COUNT(*) AS n FROM etapes GROUP BY 1),
-ph AS (SELECT s.chantier_id, COUNT(*) AS n FROM photos p JOIN etapes s ON s.id = p.etape_id GROUP BY 1),
+ph AS (SELECT s.chantier_id, COUNT(*) AS n FROM (SELECT DISTINCT id, etape_id FROM photos) p JOIN etapes s ON s.id = p.etape_id GROUP BY 1),
 doc AS (SELECT chantier_id, COUNT(*) AS n FROM chantier_documents GROUP BY 1),
 dp AS (SELECT chantier_id, COUNT(*) AS n FROM (SELECT DISTINCT id, chantier_id FROM depenses) GROUP BY 1),
 rv AS (SELECT chantier_id, COUNT(*) AS n FROM (SELECT DISTINCT id, chantier_id FROM revenus) GROUP BY 1)

@@ -18,8 +18,8 @@ WITH req AS (
 k AS (SELECT * FROM req WHERE method = 'DELETE' AND route = '/api/etapes/:id'),
 d AS (SELECT k.*, decision = 200 AND EXISTS (SELECT 1 FROM etapes s WHERE s.id = k.cible) AS ok FROM k),
 w AS (SELECT d.*, COALESCE(ok AND seq = MIN(CASE WHEN ok THEN seq END) OVER (PARTITION BY cible), false) AS wins FROM d),
-l AS (SELECT etape_id, COUNT(*) AS n FROM etape_intervenants GROUP BY 1),
-ph AS (SELECT etape_id, COUNT(*) AS n FROM photos GROUP BY 1),
+l AS (SELECT etape_id, COUNT(*) AS n FROM (SELECT DISTINCT etape_id, intervenant_id FROM etape_intervenants) GROUP BY 1),
+ph AS (SELECT etape_id, COUNT(*) AS n FROM (SELECT DISTINCT id, etape_id FROM photos) GROUP BY 1),
 c AS (SELECT etape_id, COUNT(*) AS n FROM (SELECT DISTINCT id, etape_id FROM commentaires) GROUP BY 1),
 e AS (SELECT etape_id, COUNT(*) AS n FROM (SELECT DISTINCT id, etape_id FROM depenses UNION ALL SELECT DISTINCT id, etape_id FROM revenus) GROUP BY 1)
 SELECT seq, cible, CASE WHEN wins THEN 'applique' ELSE 'refuse' END AS resultat,
