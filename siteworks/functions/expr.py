@@ -118,3 +118,20 @@ def left_join_spread(left: DataFrame, right: DataFrame, left_key: str, right_key
     joined = lft.join(rgt, (lft[left_key] == rgt[right_key]) & (lft["_js"] == rgt["_rjs"]), "left")
     keep_right = [c for c in right.columns if not (c == right_key and right_key == left_key)]
     return joined.select(*[lft[c] for c in left.columns], *[rgt[c] for c in keep_right])
+
+
+def one_row(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Put the columns of single-row frames (global aggregates) side by side.
+
+    ``first`` gives the row; each other frame is added as a scalar subquery, so
+    no join of any kind is planned.
+    """
+    packed = [
+        df.select(F.struct(*[F.col(c) for c in df.columns]).alias("v")).scalar().alias(f"_part{i}")
+        for i, df in enumerate(others)
+    ]
+    row = first.select("*", *packed)
+    return row.select(
+        *first.columns,
+        *[F.col(f"_part{i}")[c].alias(c) for i, df in enumerate(others) for c in df.columns],
+    )

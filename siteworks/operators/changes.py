@@ -92,10 +92,10 @@ def high_water(table: DataFrame, key: str = "id") -> DataFrame:
 
 def with_new_ids(df: DataFrame, table: DataFrame) -> DataFrame:
     """Add ``new_id`` = largest existing id + seq: unique, above every existing id
-    and rising with seq, with no global numbering pass. The one-row high-water
-    mark is broadcast.
+    and rising with seq, with no global numbering pass. The high-water mark is a
+    scalar subquery, computed once.
     """
-    return df.crossJoin(F.broadcast(high_water(table))).withColumn("new_id", F.col("_hw") + F.col("seq")).drop("_hw")
+    return df.withColumn("new_id", high_water(table).scalar() + F.col("seq"))
 
 
 def quarantine_of(decided: DataFrame) -> DataFrame:

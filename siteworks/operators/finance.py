@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from siteworks.functions.expr import (
     distinct_by,
+    one_row,
     left_join_spread,
     restrict,
     newest_first,
@@ -299,11 +300,13 @@ def finance_report(t: Tables, k: int = 5, months: int = 12) -> DataFrame:
         )
     )
     return (
-        cats.withColumnRenamed("sum", "total_depenses")
-        .crossJoin(srcs.withColumnRenamed("sum", "total_revenus"))
-        .crossJoin(top_exp)
-        .crossJoin(top_rev)
-        .crossJoin(trend)
+        one_row(
+            cats.withColumnRenamed("sum", "total_depenses"),
+            srcs.withColumnRenamed("sum", "total_revenus"),
+            top_exp,
+            top_rev,
+            trend,
+        )
         .select(
             "depenses_par_categorie", "revenus_par_source", "top_5_depenses", "top_5_revenus",
             "tendance_mensuelle", "total_depenses", "total_revenus",

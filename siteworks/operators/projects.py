@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteworks.functions.expr import newest_first, oldest_first, restrict
+from siteworks.functions.expr import newest_first, oldest_first, one_row, restrict
 from siteworks.model import PROJECT_STATUSES, STAGE_STATUSES
 from siteworks.sources.tables import Tables
 
@@ -55,7 +55,7 @@ def portfolio_dashboard(t: Tables) -> DataFrame:
         *_status_counts(F.col("statut"), STAGE_STATUSES, "etapes_"),
     )
     crews = t.intervenants.agg(F.count(F.lit(1)).alias("intervenants"))
-    return projects.crossJoin(stages).crossJoin(crews)
+    return one_row(projects, stages, crews)
 
 
 def list_projects(t: Tables) -> DataFrame:
