@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteworks.functions.expr import distinct_by, newest_first, restrict
+from siteworks.functions.expr import distinct_by, newest_first, oldest_first, restrict
 from siteworks.sources.tables import Tables
 
 FEED_SIZE = 50
@@ -13,7 +13,7 @@ FEED_SIZE = 50
 
 def stage_photos(t: Tables, stage_ids=None) -> DataFrame:
     """Every photo, by stage, newest first (NULL time first), then by id."""
-    return restrict(t.photos, "etape_id", stage_ids).orderBy("etape_id", newest_first("created_at"), "id")
+    return restrict(t.photos, "etape_id", stage_ids).orderBy(oldest_first("etape_id"), newest_first("created_at"), "id")
 
 
 def stage_comments(t: Tables, stage_ids=None) -> DataFrame:
@@ -23,7 +23,7 @@ def stage_comments(t: Tables, stage_ids=None) -> DataFrame:
     return (
         comments.join(authors, "utilisateur_id", "inner")
         .select("id", "etape_id", "utilisateur_id", "contenu", "created_at", "nom", "prenom")
-        .orderBy("etape_id", newest_first("created_at"), "id")
+        .orderBy(oldest_first("etape_id"), newest_first("created_at"), "id")
     )
 
 

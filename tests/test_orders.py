@@ -64,3 +64,9 @@ def test_ranked_reports_order(spark, folder):
     _check(months, lambda r: (r.mois is not None, -r.mois.toordinal() if r.mois else 0))
     top = jobs.top_expenses(spark, folder).collect()
     _check(top, lambda r: (r.montant is not None, -(r.montant or 0), r.id))
+
+
+def test_stage_comments_by_stage_newest_first(spark, folder):
+    rows = jobs.stage_comments(spark, folder).collect()
+    _check(rows, lambda r: (r.etape_id is None, r.etape_id or 0, r.created_at is not None,
+                            -(r.created_at - LOW).total_seconds() if r.created_at else 0, r.id))
