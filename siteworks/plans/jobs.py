@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siteworks.operators import accounts, activity, finance, projects, search
 from siteworks.operators.access import access_decisions as _access_decisions
 from siteworks.operators.changes import ChangeSet
-from siteworks.session import release_staged, run_folder
+from siteworks.session import run_folder, staging
 from siteworks.sources.tables import Tables, load_tables, read_snapshot, write_snapshot
 
 # Term used by the search jobs when run over a whole table set.
@@ -42,14 +42,15 @@ def write_change_set(spark: SparkSession, job: str, changes: ChangeSet) -> tuple
         write_snapshot(changes.quarantine, folder, "quarantaine")
     if changes.purge is not None:
         write_snapshot(changes.purge, folder, "purge")
-    # Every output is written: the intermediate decided changes are no longer needed.
-    release_staged(spark)
     return folder, read_snapshot(spark, folder, "resultat")
 
 
 def _change(job_name: str, fn: Callable[[Tables], ChangeSet]) -> Callable[[SparkSession, str], DataFrame]:
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return write_change_set(spark, job_name, fn(load_tables(spark, root)))[1]
+        # Decided changes are staged once, feed every output, and are released
+        # when all outputs are written.
+        with staging(spark):
+            return write_change_set(spark, job_name, fn(load_tables(spark, root)))[1]
 
     job.__doc__ = fn.__doc__
     return job

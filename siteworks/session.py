@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,17 +97,25 @@ def materialize(df: DataFrame) -> DataFrame:
 _STAGED: list[str] = []
 
 
-def release_staged(spark: SparkSession) -> int:
-    """Delete the staged folders this process wrote with ``materialize``.
+@contextmanager
+def staging(spark: SparkSession):
+    """Release, on exit, the staged folders that ``materialize`` wrote inside the block.
 
-    Call it once every output that reads them has been written; returns the
-    number of folders removed. Nothing else is ever deleted.
+    Wrap a job whose outputs are all written inside the block; folders staged
+    elsewhere (before the block, or by other work) are left alone.
     """
+    start = len(_STAGED)
+    try:
+        yield
+    finally:
+        mine = _STAGED[start:]
+        del _STAGED[start:]
+        _delete(spark, mine)
+
+
+def _delete(spark: SparkSession, paths: list[str]) -> None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = 0
-    while _STAGED:
-        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
-        if path.getFileSystem(conf).delete(path, True):
-            removed += 1
-    return removed
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        path.getFileSystem(conf).delete(path, True)
