@@ -27,6 +27,16 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Additional settings for a large shared cluster: coalesce shuffle partitions
+# to the advisory size rather than to the most parallel split, and keep
+# streaming state in RocksDB on executor disks. Combine with
+# ``spark.sql.shuffle.partitions`` from ``shuffle_partitions_for``.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 PARTITION_BYTES = 256 * 1024 * 1024
 
 
