@@ -14,6 +14,7 @@ from tests.frames import bundle, table
 
 def test_read_records_types_and_quarantine(spark):
     folder = tempfile.mkdtemp(prefix="records-")
+    # Made-up records for the test: one good, one with a text amount, one truncated.
     with open(os.path.join(folder, "a.jsonl"), "w") as fh:
         fh.write('{"id": 1, "chantier_id": "2", "montant": 12.5, "extra": true}\n')
         fh.write('{"id": 2, "chantier_id": 3, "montant": "abc"}\n')
