@@ -1,6 +1,6 @@
 """Change jobs on small request logs built in the tests.
 
-The request bodies below are made up for the tests.
+The accounts and request bodies below are made up for the tests.
 """
 
 import datetime as dt
