@@ -9,6 +9,7 @@ takes a fresh sub-folder, so nothing that is being read is ever overwritten.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from contextlib import contextmanager
 
@@ -99,12 +100,19 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/siteworks/staged/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    _STAGED.append(path)
+    _staged().append(path)
     return spark.read.parquet(path)
 
 
-# Staged folders written by this process, and only those, may be released.
-_STAGED: list[str] = []
+# Staged folders written by this process, per thread, and only those may be
+# released: jobs running side by side in other threads keep theirs.
+_LOCAL = threading.local()
+
+
+def _staged() -> list[str]:
+    if not hasattr(_LOCAL, "paths"):
+        _LOCAL.paths = []
+    return _LOCAL.paths
 
 
 @contextmanager
@@ -112,14 +120,15 @@ def staging(spark: SparkSession):
     """Release, on exit, the staged folders that ``materialize`` wrote inside the block.
 
     Wrap a job whose outputs are all written inside the block; folders staged
-    elsewhere (before the block, or by other work) are left alone.
+    elsewhere (before the block, in other threads, or by other work) are left alone.
     """
-    start = len(_STAGED)
+    paths = _staged()
+    start = len(paths)
     try:
         yield
     finally:
-        mine = _STAGED[start:]
-        del _STAGED[start:]
+        mine = paths[start:]
+        del paths[start:]
         _delete(spark, mine)
 
 
