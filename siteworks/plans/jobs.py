@@ -11,6 +11,7 @@ being read is ever overwritten.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ from siteworks.sources.tables import Tables, load_tables, read_snapshot, write_s
 
 # Term used by the search jobs when run over a whole table set.
 DEFAULT_TERM = "nord"
+# Outputs of a change job written at the same time.
+WRITERS = 4
 
 
 def _read(fn: Callable[[Tables], DataFrame], doc: str | None = None) -> Callable[[SparkSession, str], DataFrame]:
@@ -33,15 +36,21 @@ def _read(fn: Callable[[Tables], DataFrame], doc: str | None = None) -> Callable
 
 
 def write_change_set(spark: SparkSession, job: str, changes: ChangeSet) -> tuple[str, DataFrame]:
-    """Write every output of a change job to a new run folder; return it and the result."""
+    """Write every output of a change job to a new run folder; return it and the result.
+
+    The outputs are independent Spark jobs, so they are submitted side by side
+    from a few driver threads and share the executors.
+    """
     folder = run_folder(spark, job)
-    write_snapshot(changes.result, folder, "resultat")
-    for name, df in changes.tables.items():
-        write_snapshot(df, f"{folder}/snapshot", name)
+    writes = [(changes.result, folder, "resultat")]
+    writes += [(df, f"{folder}/snapshot", name) for name, df in changes.tables.items()]
     if changes.quarantine is not None:
-        write_snapshot(changes.quarantine, folder, "quarantaine")
+        writes.append((changes.quarantine, folder, "quarantaine"))
     if changes.purge is not None:
-        write_snapshot(changes.purge, folder, "purge")
+        writes.append((changes.purge, folder, "purge"))
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        for done in [pool.submit(write_snapshot, *w) for w in writes]:
+            done.result()
     return folder, read_snapshot(spark, folder, "resultat")
 
 
