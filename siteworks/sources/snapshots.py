@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,16 @@ def create_table_snapshots(spark: SparkSession, source: str, target: str,
     a second run reports ``cree`` false everywhere. Returns (table, lignes, cree),
     where lignes counts the rows read, repeated rows included.
     """
-    created = {}
-    for name in tables:
+    def create(name: str) -> bool:
         path = table_path(target, name)
         if _exists(spark, path):
-            created[name] = False
-            continue
+            return False
         scan_table(spark, name, source).write.mode("errorifexists").parquet(path)
-        created[name] = True
+        return True
+
+    # Each table is an independent Spark job: a few run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        created = dict(zip(tables, pool.map(create, tables)))
     counts = [
         scan_table(spark, name, source).agg(F.count(F.lit(1)).alias("lignes"))
         .select(F.lit(name).alias("table"), "lignes", F.lit(created[name]).alias("cree"))
