@@ -83,54 +83,66 @@ def project_expense_stats(t: Tables, ids=None) -> DataFrame:
     )
 
 
+def _breakdown_lists(t: Tables, ledger: str, ids) -> DataFrame:
+    """Per project: the ledger's breakdown as a sorted list, with the total and count.
+
+    The total and count are sums over the breakdown rows, so one copy-removing
+    shuffle of the ledger serves both the list and the totals.
+    """
+    if ledger == "depenses":
+        rows = project_expense_breakdown(t, ids)
+        fields, total, n, name = ["categorie", "nb_depenses", "total_depenses", "max_depense"], "utilise", "nb_depenses", "depenses_par_categorie"
+    else:
+        rows = project_revenue_breakdown(t, ids)
+        fields, total, n, name = ["source", "nb_revenus", "total_revenus", "max_revenu"], "revenu", "nb_revenus", "revenus_par_source"
+    # One element per category or source, sorted by it (NULL first) so the
+    # document is the same on every run.
+    return rows.groupBy("chantier_id").agg(
+        F.sum(fields[2]).cast(TOTAL).alias(total),
+        F.sum(fields[1]).cast("bigint").alias(n),
+        F.sort_array(F.collect_list(F.struct(*fields))).alias(name),
+    )
+
+
 def project_budget(t: Tables, nested: bool = False, ids=None) -> DataFrame:
     """Budget use and balance of every project.
 
     alloue is the first non-NULL of budget_total, budget and 0 (a budget_total of
     0 hides budget); utilise and revenu sum the ledgers; pourcentage_utilise is
     100 * utilise / alloue, rounded half away from zero, 0 unless alloue > 0.
-    With ``nested`` the per-category and per-source breakdowns are added as lists.
-    ``ids`` restricts the projects (None: all).
+    With ``nested`` the per-category and per-source breakdowns are added as lists
+    (and the totals are taken from them). ``ids`` restricts the projects (None: all).
     """
-    projects = t.chantiers.select(
-        F.col("id").alias("chantier_id"),
-        F.coalesce("budget_total", "budget", F.lit(0).cast(MONEY)).cast(MONEY).alias("alloue"),
+    projects = restrict(
+        t.chantiers.select(
+            F.col("id").alias("chantier_id"),
+            F.coalesce("budget_total", "budget", F.lit(0).cast(MONEY)).cast(MONEY).alias("alloue"),
+        ),
+        "chantier_id", ids,
     )
-    spent = _ledger_totals(t, "depenses", "chantier_id", "utilise", "nb_depenses")
-    earned = _ledger_totals(t, "revenus", "chantier_id", "revenu", "nb_revenus")
+    if nested:
+        spent = _breakdown_lists(t, "depenses", ids)
+        earned = _breakdown_lists(t, "revenus", ids)
+    else:
+        spent = _ledger_totals(t, "depenses", "chantier_id", "utilise", "nb_depenses")
+        earned = _ledger_totals(t, "revenus", "chantier_id", "revenu", "nb_revenus")
     zero = F.lit(0).cast(TOTAL)
     joined = projects.join(spent, "chantier_id", "left").join(earned, "chantier_id", "left")
     utilise = F.coalesce("utilise", zero)
     revenu = F.coalesce("revenu", zero)
-    out = joined.select(
+    columns = [
         "chantier_id",
         *_budget_columns(F.col("alloue"), utilise, revenu),
         F.coalesce("nb_depenses", F.lit(0)).cast("bigint").alias("nb_depenses"),
         F.coalesce("nb_revenus", F.lit(0)).cast("bigint").alias("nb_revenus"),
-    )
-    out = restrict(out, "chantier_id", ids)
-    if not nested:
-        return out
-    exp = project_expense_breakdown(t, ids)
-    rev = project_revenue_breakdown(t, ids)
-    # One element per category or source, sorted by it (NULL first) so the
-    # document is the same on every run.
-    exp_lists = exp.groupBy("chantier_id").agg(
-        F.sort_array(F.collect_list(F.struct("categorie", "nb_depenses", "total_depenses", "max_depense")))
-        .alias("depenses_par_categorie")
-    )
-    rev_lists = rev.groupBy("chantier_id").agg(
-        F.sort_array(F.collect_list(F.struct("source", "nb_revenus", "total_revenus", "max_revenu")))
-        .alias("revenus_par_source")
-    )
-    empty_exp = F.array().cast(exp_lists.schema["depenses_par_categorie"].dataType)
-    empty_rev = F.array().cast(rev_lists.schema["revenus_par_source"].dataType)
-    return (
-        out.join(exp_lists, "chantier_id", "left")
-        .join(rev_lists, "chantier_id", "left")
-        .withColumn("depenses_par_categorie", F.coalesce("depenses_par_categorie", empty_exp))
-        .withColumn("revenus_par_source", F.coalesce("revenus_par_source", empty_rev))
-    )
+    ]
+    if nested:
+        lists = spent.schema["depenses_par_categorie"].dataType, earned.schema["revenus_par_source"].dataType
+        columns += [
+            F.coalesce("depenses_par_categorie", F.array().cast(lists[0])).alias("depenses_par_categorie"),
+            F.coalesce("revenus_par_source", F.array().cast(lists[1])).alias("revenus_par_source"),
+        ]
+    return joined.select(*columns)
 
 
 def stage_budget(t: Tables, fanout: bool = False, ids=None) -> DataFrame:
