@@ -60,6 +60,21 @@ class Tables:
     def replace(self, **tables: DataFrame) -> "Tables":
         return Tables(self.spark, self.location, {**self.overrides, **tables})
 
+    def with_snapshot(self, folder: str) -> "Tables":
+        """This bundle with every table that ``folder`` holds a snapshot of read from there.
+
+        A change job writes new snapshots of the tables it changed only; this
+        chains jobs: later reads see the changed tables and the others as before.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        found = {}
+        for name in SCHEMAS:
+            path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+            if path.getFileSystem(conf).exists(path):
+                found[name] = scan_table(self.spark, name, folder)
+        return self.replace(**found)
+
 
 def load_tables(spark: SparkSession, location: str) -> Tables:
     """All tracking tables under ``location``, read lazily with declared schemas."""

@@ -67,3 +67,16 @@ def test_plans_have_no_python_or_cartesian_product(spark, data_dir):
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
             assert bad not in plan
+
+
+def test_chained_jobs_read_the_new_snapshots(spark, data_dir):
+    from siteworks.plans.jobs import write_change_set
+
+    base = load_tables(spark, f"{data_dir}/sf0.001")
+    folder, result = write_change_set(spark, "insert_expenses", inserts.insert_expenses(base))
+    after = base.with_snapshot(f"{folder}/snapshot")
+    added = result.where(F.col("resultat") == "applique").agg(F.sum("montant").alias("s"), F.count(F.lit(1)).alias("n")).collect()[0]
+    before_tot = finance.project_budget(base).agg(F.sum("utilise").alias("u"), F.sum("nb_depenses").alias("n")).collect()[0]
+    after_tot = finance.project_budget(after).agg(F.sum("utilise").alias("u"), F.sum("nb_depenses").alias("n")).collect()[0]
+    assert after_tot.n == before_tot.n + added.n
+    assert after_tot.u == before_tot.u + added.s
