@@ -114,7 +114,10 @@ def left_join_spread(left: DataFrame, right: DataFrame, left_key: str, right_key
     hashable = [f.name for f in left.schema.fields if not isinstance(f.dataType, (T.VariantType, T.MapType))]
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in hashable]), F.lit(NULL_BUCKETS))
     lft = left.withColumn("_js", F.when(F.col(left_key).isNull(), spread).otherwise(F.lit(0).cast("bigint")))
-    rgt = right.withColumn("_rjs", F.lit(0).cast("bigint"))
+    # Always 0, but computed from the key: a literal (or a NULL test the
+    # optimizer can decide from the join's non-NULL constraint) would be folded
+    # into the join condition, and the shuffle would hash on the key alone again.
+    rgt = right.withColumn("_rjs", F.pmod(F.xxhash64(F.col(right_key)), F.lit(1)))
     joined = lft.join(rgt, (lft[left_key] == rgt[right_key]) & (lft["_js"] == rgt["_rjs"]), "left")
     keep_right = [c for c in right.columns if not (c == right_key and right_key == left_key)]
     return joined.select(*[lft[c] for c in left.columns], *[rgt[c] for c in keep_right])

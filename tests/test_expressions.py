@@ -63,3 +63,21 @@ def test_shuffle_partitions_scale_with_input():
 
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * 1024**4) == 409600
+
+
+def test_null_keys_spread_over_partitions(spark):
+    from siteworks.functions.expr import left_join_spread
+
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        left = spark.range(4000).select(F.col("id"), F.when(F.col("id") < 0, F.col("id")).alias("k"))
+        right = spark.range(10).select(F.col("id").alias("k"), F.lit("v").alias("v"))
+        joined = left_join_spread(left, right, "k", "k")
+        used = joined.select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = left.join(right, "k", "left").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert plain == 1 and used > 1
