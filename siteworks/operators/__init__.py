@@ -1,0 +1 @@
+"""Jobs as DataFrame functions over a bundle of tracking tables."""

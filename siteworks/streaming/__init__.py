@@ -1,0 +1 @@
+"""Structured Streaming jobs over the ledgers and the request log."""
