@@ -75,12 +75,6 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TRACKING_TABLES = tuple(SCHEMAS)
 
-# Tables whose rows may be repeated: rows sharing the key are identical copies.
-COPIED_TABLES = {
-    "depenses": "id", "revenus": "id", "commentaires": "id", "notifications": "id",
-    "api_requests": "seq",
-}
-
 # Allowed values of the enumerated columns.
 PROJECT_STATUSES = ("non_commence", "en_cours", "termine", "suspendu")
 STAGE_STATUSES = ("non_commence", "en_cours", "termine")

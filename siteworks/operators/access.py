@@ -58,10 +58,6 @@ def access_decisions(t: Tables) -> DataFrame:
     return with_decisions(parse_requests(t.api_requests), t.utilisateurs).select("seq", "actor_id", "decision")
 
 
-# Access policies of the service's routes.
-POLICIES = ("tous", "admin", "admin_ou_chef", "utilisateur", "chantier")
-
-
 def policy_decisions(t: Tables, requests: DataFrame) -> DataFrame:
     """Audit (seq, user_id, policy, chantier_id) requests against the access policies.
 
