@@ -6,6 +6,9 @@ The accounts and request bodies below are made up for the tests.
 import datetime as dt
 from decimal import Decimal as D
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from siteworks.operators import admin, deletes, inserts, updates
 from siteworks.operators.sequence import carry_forward
 from tests.frames import T0, bundle
@@ -162,3 +165,20 @@ def test_project_policy_decisions(spark):
     )
     got = {r.seq: r.decision for r in policy_decisions(t, asks).collect()}
     assert got == {1: 200, 2: 404, 3: 403, 4: 403, 5: 200, 6: 401, 7: 200}
+
+
+@settings(max_examples=4, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(0, 9))), min_size=1, max_size=300),
+    st.integers(1, 64),
+)
+def test_carry_forward_any_block_size(spark, events, block):
+    # Generated events; key 0 is made hot by mapping most keys onto it.
+    rows = [(0 if k < 2 else 1, seq, v) for seq, (k, v) in enumerate(events, start=1)]
+    df = spark.createDataFrame(rows, "k bigint, seq bigint, v bigint")
+    got = {(r.k, r.seq): r.v_so_far for r in carry_forward(df, "k", "seq", ["v"], block=block).collect()}
+    last = {}
+    for k, s, v in rows:
+        if v is not None:
+            last[k] = v
+        assert got[(k, s)] == last.get(k)
