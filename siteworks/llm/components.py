@@ -1,0 +1,38 @@
+"""Connected components by alternating stars, for links that fit no single machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siteworks.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (a long, b long); root is the component's smallest node.
+
+    Each round points every larger neighbour of a node at the smallest one it
+    sees, then does the same among the smaller neighbours, until nothing moves;
+    the number of rounds grows with the logarithm of the longest chain. A round
+    is written to the shared checkpoint folder, which also keeps plans short.
+    A hub's rows are never gathered: its smallest neighbour is an aggregate that
+    is joined back. Rows with a NULL end and self-links are ignored.
+    """
+    edges = materialize(links.where("a <> b").select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        large = (both.where("v > u").join(lowest, "u")
+                 .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+        large = materialize(large)
+        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        edges = materialize(small.unionByName(lowest.select("u", F.col("low").alias("v"))).distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
