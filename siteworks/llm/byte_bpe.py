@@ -63,12 +63,14 @@ def encode_text(text: str, encoder: tiktoken.Encoding) -> np.ndarray:
                         np.uint32)
 
 
-def id_lists(texts: list[str | None], encoder: tiktoken.Encoding) -> pa.Array:
-    """Ids of many texts as one Arrow list column."""
-    ids = [encode_text(text or "", encoder) for text in texts]
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-    values = np.concatenate([*ids, np.zeros(0, np.uint32)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+def id_lists(texts: pa.Array, encoder: tiktoken.Encoding, rows: int = 500) -> pa.Array:
+    """Ids of many texts as one Arrow list column, built a few rows at a time to hold little twice."""
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for low in range(0, len(texts), rows):
+        ids = [encode_text(text.as_py() or "", encoder) for text in texts.slice(low, rows)]
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).view(np.int32))))
+    return pa.concat_arrays(parts)
 
 
 def encode(vocabulary: Vocabulary) -> Callable[[Column], Column]:
@@ -77,7 +79,7 @@ def encode(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = vocabulary.encoder()
         for column in texts:
-            yield id_lists(column.to_pylist(), encoder)
+            yield id_lists(column, encoder)
 
     return ids
 
@@ -88,8 +90,11 @@ def decode(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     def text_bytes(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = vocabulary.encoder()
         for column in ids:
-            yield pa.array([encoder.decode_bytes(row.values.to_numpy()) if row.is_valid else b"" for row in column],
-                           pa.binary())
+            parts = [pa.array([], pa.binary())]
+            for low in range(0, len(column), 500):
+                parts.append(pa.array([encoder.decode_bytes(row.values.to_numpy()) if row.is_valid else b""
+                                       for row in column.slice(low, 500)], pa.binary()))
+            yield pa.concat_arrays(parts)
 
     return text_bytes
 
