@@ -13,7 +13,6 @@ whole. Equal texts have equal fingerprints under the same rarity table.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 
@@ -191,7 +190,7 @@ def fingerprint_column(ranks: np.ndarray) -> Callable[[Column], Column]:
     return compute
 
 
-_COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+_COMPARED = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
              "near_edited double, near_next double")
 
 
@@ -204,9 +203,8 @@ def _compare(ids: list[int | None], texts: list[str], following: list[str], rank
     changed = fingerprints(pa.array(edited, pa.large_string()), ranks)
     own = own[:len(texts)]
     return [pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
-            pa.array([sha256(t.encode()).hexdigest() for t in edited]),
-            pa.array([base64.b64encode(m).decode() for m in own]),
-            pa.array([base64.b64encode(m).decode() for m in changed]),
+            pa.array([sha256(t.encode()).digest() for t in edited], pa.binary()),
+            pa.array(own, pa.binary()), pa.array(changed, pa.binary()),
             pa.array([likeness(a, b) for a, b in zip(own, changed)], pa.float64()),
             pa.array([likeness(a, b) for a, b in zip(own, after)], pa.float64())]
 
@@ -225,8 +223,8 @@ def compare_with_edits(docs: DataFrame, ranks: np.ndarray, id_col: str = "doc_id
     order = [F.col("doc_id").desc_nulls_last(), F.col("tie")]
     ranges = (docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("tie"))
               .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text"))
-    schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
-                        ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
+    schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.binary()),
+                        ("fingerprint", pa.binary()), ("edited_fingerprint", pa.binary()),
                         ("near_edited", pa.float64()), ("near_next", pa.float64()),
                         ("task", pa.int32()), ("text", pa.string()), ("first", pa.string())])
 

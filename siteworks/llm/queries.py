@@ -105,7 +105,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, of an edited copy, and how alike they are."""
     docs = read(spark, folder, "documents")
-    return fingerprints.compare_with_edits(docs, fingerprints.rarity_table(docs))
+    return fingerprints.compare_with_edits(docs, fingerprints.rarity_table(docs)).withColumns({
+        "edited_sha256": F.lower(F.hex("edited_sha256")), "fingerprint": F.base64("fingerprint"),
+        "edited_fingerprint": F.base64("edited_fingerprint")})
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,7 +106,7 @@ def test_every_text_is_compared_with_the_next_in_order(spark, partitions):
     for (doc_id, text), (_, after) in zip(order, order[1:] + order[:1]):
         text, after = text or "", after or ""
         edited = text[:len(text) - len(text) // 2] + after[:len(text) // 2]
-        assert found[doc_id].edited_sha256 == sha256(edited.encode()).hexdigest()
+        assert found[doc_id].edited_sha256 == sha256(edited.encode()).digest()
         assert found[doc_id].n_chars == len(text) and 0 <= found[doc_id].near_next <= 1
 
 
