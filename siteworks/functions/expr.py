@@ -6,7 +6,7 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,6 @@ from siteworks.model import TOTAL
 # Every Unicode white space and separator, plus the byte-order mark: what the
 # service's trim removes, and what makes a text blank.
 WHITE = r"[\s\p{Z}\x{FEFF}]"
-_BLANK = r"^(?U)" + WHITE + r"*$"
 
 
 def js_trim(c: Column) -> Column:
@@ -38,11 +37,6 @@ def oldest_first(c: str | Column) -> Column:
     return F.col(c).asc_nulls_last() if isinstance(c, str) else c.asc_nulls_last()
 
 
-def money_total(c: Column) -> Column:
-    """A money sum widened to DECIMAL(38,2)."""
-    return c.cast(TOTAL)
-
-
 def sum_or_zero(c: Column) -> Column:
     """Sum where NULL amounts add 0 and an empty group gives 0."""
     return F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL)
@@ -80,6 +74,22 @@ def distinct_by(df: DataFrame, key: str | list[str], *cols: str) -> DataFrame:
     return df.select(*wanted).distinct()
 
 
+SALTS = 64
+
+
+def first_rows(df: DataFrame, n: int, order: list[Column], keys: list[str] | None = None) -> DataFrame:
+    """Candidates for the first ``n`` different rows of each group of ``keys`` (of all rows if None).
+
+    Rows are ranked in ``SALTS`` random parts of each group, equal rows sharing a
+    rank, so every map task drops all but its first ``n`` before the shuffle and
+    no group or often repeated row meets in one task. The few rows that remain
+    are different from each other and hold every row wanted.
+    """
+    part = Window.partitionBy(*(keys or []), "_salt").orderBy(*order)
+    salted = df.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)))
+    return salted.withColumn("_place", F.dense_rank().over(part)).where(F.col("_place") <= n).select(*df.columns).distinct()
+
+
 def empty_like(df: DataFrame) -> DataFrame:
     """A typed empty frame with the schema of ``df``."""
     return df.where(F.lit(False))

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteworks.functions.expr import left_join_spread
-from siteworks.sources.requests import parse_requests
+from siteworks.functions.expr import distinct_by, left_join_spread
 from siteworks.sources.tables import Tables
 
 REGISTER_PATH = "/api/auth/register"
@@ -55,7 +54,8 @@ def with_decisions(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 def access_decisions(t: Tables) -> DataFrame:
     """Decision for every distinct logged request: seq, actor_id, decision."""
-    return with_decisions(parse_requests(t.api_requests), t.utilisateurs).select("seq", "actor_id", "decision")
+    requests = distinct_by(t.api_requests, "seq", "actor_id", "path")
+    return with_decisions(requests, t.utilisateurs).select("seq", "actor_id", "decision")
 
 
 def policy_decisions(t: Tables, requests: DataFrame) -> DataFrame:

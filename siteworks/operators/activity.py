@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteworks.functions.expr import distinct_by, newest_first, oldest_first, restrict
+from siteworks.functions.expr import distinct_by, first_rows, newest_first, oldest_first, restrict
 from siteworks.sources.tables import Tables
 
 FEED_SIZE = 50
@@ -30,23 +30,24 @@ def stage_comments(t: Tables, stage_ids=None) -> DataFrame:
 def latest_notifications(t: Tables, n: int = FEED_SIZE, user_ids=None) -> DataFrame:
     """Each user's ``n`` newest notifications with their rank (1 = newest).
 
-    Ranks by created_at descending (NULL first) then id. Copies are removed
-    first (collapsed map-side before the shuffle, however many there are); the
-    per-user limit then runs partially in every map task, so at most ``n`` rows
-    per user and task reach the ranking, however many a user has.
+    Ranks by created_at descending (NULL first) then id. At most ``n`` different
+    rows per user and map task reach the ranking, however many a user has.
     """
-    notes = distinct_by(restrict(t.notifications, "utilisateur_id", user_ids), "id")
-    w = Window.partitionBy("utilisateur_id").orderBy(newest_first("created_at"), F.col("id"))
-    ranked = notes.withColumn("rang", F.row_number().over(w)).where(F.col("rang") <= n)
-    return ranked.select(
-        "id", "utilisateur_id", "lu", "type", "message", "created_at", F.col("rang").cast("int")
-    )
+    return _feed(t, n, user_ids, ["id", "utilisateur_id", "lu", "type", "message", "created_at"])
+
+
+def _feed(t: Tables, n: int, user_ids, columns: list[str]) -> DataFrame:
+    notes = restrict(t.notifications, "utilisateur_id", user_ids).select(*columns)
+    order = [newest_first("created_at"), F.col("id")]
+    w = Window.partitionBy("utilisateur_id").orderBy(*order)
+    ranked = first_rows(notes, n, order, ["utilisateur_id"]).withColumn("rang", F.row_number().over(w))
+    return ranked.where(F.col("rang") <= n).select(*columns, F.col("rang").cast("int"))
 
 
 def unread_notification_counts(t: Tables, n: int = FEED_SIZE, user_ids=None) -> DataFrame:
     """Unread notifications among each user's ``n`` newest; NULL ``lu`` is unread, 0 if none."""
     unread = (
-        latest_notifications(t, n, user_ids)
+        _feed(t, n, user_ids, ["id", "utilisateur_id", "lu", "created_at"])
         .groupBy("utilisateur_id")
         .agg(F.count_if(~F.coalesce(F.col("lu"), F.lit(False))).alias("non_lues"))
     )

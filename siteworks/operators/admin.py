@@ -162,7 +162,7 @@ def mark_all_notifications_read(t: Tables) -> ChangeSet:
     )
     firsts = first_per_key(reqs.where(F.col("motif").isNull()), ["actor_id"])
     notes = distinct_by(t.notifications, "id")
-    unread = notes.groupBy(F.col("utilisateur_id").alias("actor_id")).agg(
+    unread = distinct_by(t.notifications, "id", "utilisateur_id", "lu").groupBy(F.col("utilisateur_id").alias("actor_id")).agg(
         F.count_if(~F.coalesce(F.col("lu"), F.lit(False))).alias("_unread")
     )
     decided = materialize(

@@ -32,13 +32,15 @@ class ChangeSet:
 
     ``result`` has one row per request; ``tables`` the new snapshots by table
     name; ``quarantine`` the refused requests with their reason; ``purge`` the
-    stored file urls to delete, when the job removes photos or documents.
+    stored file urls to delete, when the job removes photos or documents;
+    ``added`` the rows that an insert job appends, by table name.
     """
 
     result: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     quarantine: DataFrame | None = None
     purge: DataFrame | None = None
+    added: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def requests_for(t: Tables, method: str, *routes: str) -> DataFrame:

@@ -214,10 +214,13 @@ def delete_ledger_entries(t: Tables) -> ChangeSet:
         lambda acc, kv: acc.when(F.col("route") == kv[0], F.lit(kv[1])), list(LEDGER_ROUTES.items())[1:],
         F.when(F.col("route") == list(LEDGER_ROUTES)[0], F.lit(LEDGER_ROUTES[list(LEDGER_ROUTES)[0]])),
     )
-    reqs = reqs.withColumn("registre", registre)
+    reqs = materialize(reqs.select(*REQUEST_COLS, "decision", "cible", registre.alias("registre")))
+    # Only the requested entries are looked for, so the ledgers' ids are not shuffled.
+    wanted = reqs.select(F.col("cible").alias("_k"), F.col("registre").alias("_r")).where("_k is not null").distinct()
     ids = (
         t.depenses.select(F.col("id").alias("_k"), F.lit("depense").alias("_r"))
         .unionByName(t.revenus.select(F.col("id").alias("_k"), F.lit("revenu").alias("_r")))
+        .join(wanted, ["_k", "_r"], "left_semi")
         .distinct()
         .withColumn("_found", F.lit(True))
     )

@@ -10,15 +10,17 @@ any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteworks.functions.expr import (
     distinct_by,
+    first_rows,
     one_row,
     left_join_spread,
     restrict,
     newest_first,
+    oldest_first,
     percent_half_away,
     sum_or_zero,
 )
@@ -153,11 +155,19 @@ def stage_budget(t: Tables, fanout: bool = False, ids=None) -> DataFrame:
     before summing multiplies each total by the other ledger's entry count.
     ``ids`` restricts the stages (None: all).
     """
+    return _stage_totals(t, fanout, ids).select("id", "etape", "chantier", *STAGE_TOTALS)
+
+
+STAGE_TOTALS = ["total_depenses", "total_revenus", "nb_depenses", "nb_revenus", "solde"]
+
+
+def _stage_totals(t: Tables, fanout: bool = False, ids=None) -> DataFrame:
+    """The columns of the stage report with each stage's project and place in it."""
     spent = _ledger_totals(t, "depenses", "etape_id", "e", "nd").where(F.col("etape_id").isNotNull())
     earned = _ledger_totals(t, "revenus", "etape_id", "r", "nr").where(F.col("etape_id").isNotNull())
     names = t.chantiers.select(F.col("id").alias("chantier_id"), F.col("nom").alias("chantier"))
     stages = t.etapes.select(
-        F.col("id").alias("etape_id"), F.col("titre").alias("etape"), "chantier_id"
+        F.col("id").alias("etape_id"), F.col("titre").alias("etape"), "chantier_id", "ordre", "created_at"
     )
     zero = F.lit(0).cast(TOTAL)
     joined = (
@@ -175,6 +185,9 @@ def stage_budget(t: Tables, fanout: bool = False, ids=None) -> DataFrame:
         F.col("etape_id").alias("id"),
         "etape",
         "chantier",
+        "chantier_id",
+        "ordre",
+        "created_at",
         e.alias("total_depenses"),
         r.alias("total_revenus"),
         nd.alias("nb_depenses"),
@@ -183,19 +196,49 @@ def stage_budget(t: Tables, fanout: bool = False, ids=None) -> DataFrame:
     )
 
 
-def _movements(t: Tables, ledger: str) -> DataFrame:
-    """One row per entry with (id, category or source, montant, date).
+def stage_budget_for_project(t: Tables) -> DataFrame:
+    """Each project's stages in page order with their budgets, and the totals over them.
 
-    The category and trend reports share this projection, so inside one plan
-    (the finance report) the copy-removing shuffle of each ledger runs once and
-    is reused.
+    A list holds one project's stages, by ordre, creation time and id (NULL last).
+    Entries without a stage are in no total.
     """
-    return _entries(t, ledger, LEDGERS[ledger], "montant", "date")
+    keys = [F.col("ordre").isNull(), F.col("ordre"), F.col("created_at").isNull(), F.col("created_at"), F.col("id")]
+    sums = ["total_depenses", "total_revenus", "solde"]
+    stages = _stage_totals(t).groupBy("chantier_id").agg(
+        _ordered_list(keys, ["id", "etape", *STAGE_TOTALS], "etapes"), *[F.sum(c).alias(c) for c in sums])
+    projects = t.chantiers.select(F.col("id").alias("chantier_id"), F.col("nom").alias("chantier"))
+    none = F.array().cast(stages.schema["etapes"].dataType)
+    return projects.join(stages, "chantier_id", "left").select(
+        "chantier_id", "chantier", F.coalesce("etapes", none).alias("etapes"),
+        *[F.coalesce(c, F.lit(0)).cast(TOTAL).alias(c) for c in sums])
+
+
+def project_cash_curve(t: Tables) -> DataFrame:
+    """Each project's expenses and revenues by month, their running totals and what remains of the budget.
+
+    Months without entries are not filled; undated entries form a last month of
+    their own. Entries are summed by month first, so a running total passes over
+    one row a month, however many entries a project has.
+    """
+    spent, earned = (_entries(t, ledger, "chantier_id", "date", "montant").select(
+        "chantier_id", F.trunc("date", "month").alias("mois"), F.lit(ledger).alias("registre"), "montant")
+        for ledger in ("depenses", "revenus"))
+    months = spent.unionByName(earned).groupBy("chantier_id", "mois").agg(*[
+        sum_or_zero(F.when(F.col("registre") == ledger, F.col("montant"))).alias(ledger) for ledger in ("depenses", "revenus")])
+    projects = t.chantiers.select(
+        F.col("id").alias("chantier_id"), F.coalesce("budget_total", "budget", F.lit(0)).alias("alloue"))
+    so_far = Window.partitionBy("chantier_id").orderBy(oldest_first("mois"))
+    running = months.join(projects, "chantier_id").select(
+        "*", *[F.sum(c).over(so_far).cast(TOTAL).alias(f"cumul_{c}") for c in ("depenses", "revenus")])
+    return running.select(
+        "chantier_id", "mois", "depenses", "revenus", "cumul_depenses", "cumul_revenus",
+        (F.col("cumul_revenus") - F.col("cumul_depenses")).cast(TOTAL).alias("solde"),
+        (F.col("alloue") - F.col("cumul_depenses")).cast(TOTAL).alias("reste"))
 
 
 def _portfolio_by(t: Tables, ledger: str, key: str) -> DataFrame:
     return (
-        _movements(t, ledger)
+        _entries(t, ledger, key, "montant")
         .groupBy(key)
         .agg(F.sum("montant").cast(TOTAL).alias("total"), F.count(F.lit(1)).alias("nb"))
     )
@@ -217,8 +260,8 @@ def revenues_by_source(t: Tables) -> DataFrame:
 
 def cash_movements(t: Tables) -> DataFrame:
     """Both ledgers as one list of (type, id, date, montant), duplicates of amount kept."""
-    exp = _movements(t, "depenses").select(F.lit("depense").alias("type"), "id", "date", "montant")
-    rev = _movements(t, "revenus").select(F.lit("revenu").alias("type"), "id", "date", "montant")
+    exp = _entries(t, "depenses", "date", "montant").select(F.lit("depense").alias("type"), "id", "date", "montant")
+    rev = _entries(t, "revenus", "date", "montant").select(F.lit("revenu").alias("type"), "id", "date", "montant")
     return exp.unionByName(rev)
 
 
@@ -244,26 +287,13 @@ def monthly_cash_trend(t: Tables, months: int = 12) -> DataFrame:
 
 
 def _top_entries(t: Tables, ledger: str, k: int) -> DataFrame:
-    key = LEDGERS[ledger]
-    cols = ["chantier_id", "etape_id", "description", "montant", key, "date"]
+    cols = ["id", "chantier_id", "etape_id", "description", "montant", LEDGERS[ledger], "date"]
     order = [newest_first("montant"), F.col("id")]
-    # 1. Copies collapse map-side in a distinct of the narrow projection, so even
-    #    an entry copied a billion times costs one row per map task; a
-    #    per-partition top-k then leaves k rows. Only the k chosen keys reach
-    #    the driver (at most k pairs).
-    best = (
-        t.get(ledger).select("id", "montant", "chantier_id").distinct()
-        .orderBy(*order).limit(k).select("id", "chantier_id").collect()
-    )
-    ids = [r.id for r in best]
-    projects = sorted({r.chantier_id for r in best if r.chantier_id is not None})
-    # 2. The k entries and their projects are read with literal key filters,
-    #    which Parquet row-group statistics can skip on; no shuffle of a full table.
-    rows = t.get(ledger).where(F.col("id").isin(ids)).select("id", *cols).distinct()
-    names = t.chantiers.where(F.col("id").isin(projects)).select(
-        F.col("id").alias("chantier_id"), F.col("nom").alias("chantier")
-    )
-    return rows.join(names, "chantier_id", "left").select("id", *cols, "chantier").orderBy(*order)
+    best = first_rows(t.get(ledger).select(*cols), k, order).orderBy(*order).limit(k)
+    # Names are looked up for the k chosen entries only.
+    chosen = F.broadcast(best.select(F.col("chantier_id").alias("id")).distinct())
+    names = t.chantiers.join(chosen, "id", "left_semi").select(F.col("id").alias("chantier_id"), F.col("nom").alias("chantier"))
+    return best.join(names, "chantier_id", "left").select(*cols, "chantier").orderBy(*order)
 
 
 def top_expenses(t: Tables, k: int = 5) -> DataFrame:

@@ -118,3 +118,9 @@ def lookup_by_id(t: Tables, table: str, ids) -> DataFrame:
     if isinstance(ids, DataFrame):
         return df.join(ids.select("id").distinct(), "id", "left_semi")
     return df.where(F.col("id").isin(list(ids)))
+
+
+def requested_projects(t: Tables) -> DataFrame:
+    """The full rows of the existing projects that logged requests name in their path."""
+    named = F.regexp_extract("path", r"^/api/chantiers/([0-9]+)", 1).try_cast("bigint")
+    return lookup_by_id(t, "chantiers", t.api_requests.select(named.alias("id")).where("id is not null"))

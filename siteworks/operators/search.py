@@ -23,22 +23,18 @@ def like_pattern(q: str) -> str:
     """``%q%`` with backslash escapes as the service's database reads them.
 
     A backslash before ``%``, ``_`` or another backslash escapes it; before any
-    other character it is dropped (that character is then literal).
+    other character it is dropped (that character is then literal). One at the end
+    of the term escapes the closing ``%``.
     """
-    out, i = [], 0
-    while i < len(q):
-        ch = q[i]
-        if ch == "\\":
-            nxt = q[i + 1] if i + 1 < len(q) else ""
-            if nxt in ("%", "_", "\\"):
-                out.append("\\" + nxt)
-                i += 2
-                continue
+    term, out, i = f"%{q}%", [], 0
+    while i < len(term):
+        if term[i] == "\\":
             i += 1
-            continue
-        out.append(ch)
+            out.append("\\" + term[i] if term[i] in "%_\\" else term[i])
+        else:
+            out.append(term[i])
         i += 1
-    return "%" + "".join(out) + "%"
+    return "".join(out)
 
 
 def _usable(q) -> bool:

@@ -22,8 +22,8 @@ m AS (SELECT d.*, CASE WHEN decision <> 200 THEN 'acces' WHEN NOT valide THEN 'f
                        WHEN nom IS NULL OR adresse IS NULL THEN 'requis'
                        WHEN length(nom) > 150 OR (statut_txt IS NOT NULL AND statut_txt <> ''
                             AND statut_txt NOT IN ('non_commence', 'en_cours', 'termine', 'suspendu')) THEN 'valeur'
-                       WHEN (d1 IS NOT NULL AND d1 <> '' AND (CASE WHEN regexp_matches(d1, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(d1 AS DATE) END) IS NULL) OR (d2 IS NOT NULL AND d2 <> '' AND (CASE WHEN regexp_matches(d2, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(d2 AS DATE) END) IS NULL)
-                            OR (b IS NOT NULL AND b <> '' AND (CASE WHEN regexp_matches(b, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(b AS DECIMAL(15,2)) END) IS NULL) THEN 'type' END AS motif
+                       WHEN (d1 IS NOT NULL AND (CASE WHEN regexp_matches(d1, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(d1 AS DATE) END) IS NULL) OR (d2 IS NOT NULL AND (CASE WHEN regexp_matches(d2, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(d2 AS DATE) END) IS NULL)
+                            OR (b IS NOT NULL AND (CASE WHEN regexp_matches(b, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(b AS DECIMAL(15,2)) END) IS NULL) THEN 'type' END AS motif
       FROM d),
 hw AS (SELECT COALESCE(MAX(id), 0) AS hw FROM chantiers)
 SELECT seq, CASE WHEN motif IS NULL THEN 'applique' ELSE 'refuse' END AS resultat, motif,

@@ -20,7 +20,7 @@ e AS (SELECT DISTINCT id, chantier_id, etape_id, description, montant, categorie
 d AS (SELECT k.*, (CASE WHEN valide AND body IS NOT NULL THEN body->>'$.description' END) AS description_txt, (CASE WHEN valide AND body IS NOT NULL THEN body->>'$.montant' END) AS montant_txt, (CASE WHEN valide AND body IS NOT NULL THEN body->>'$.categorie' END) AS categorie_txt,
              (CASE WHEN valide AND body IS NOT NULL THEN body->>'$.date' END) AS date_txt, EXISTS (SELECT 1 FROM e WHERE e.id = k.cible) AS found FROM k),
 m AS (SELECT d.*, CASE WHEN decision <> 200 THEN 'acces' WHEN NOT valide THEN 'format' WHEN NOT found THEN 'introuvable'
-                       WHEN (montant_txt IS NOT NULL AND montant_txt <> '' AND (CASE WHEN regexp_matches(montant_txt, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(montant_txt AS DECIMAL(15,2)) END) IS NULL) OR (date_txt IS NOT NULL AND date_txt <> '' AND (CASE WHEN regexp_matches(date_txt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(date_txt AS DATE) END) IS NULL) THEN 'type' END AS motif
+                       WHEN (montant_txt IS NOT NULL AND (CASE WHEN regexp_matches(montant_txt, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(montant_txt AS DECIMAL(15,2)) END) IS NULL) OR (date_txt IS NOT NULL AND date_txt <> '' AND (CASE WHEN regexp_matches(date_txt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(date_txt AS DATE) END) IS NULL) THEN 'type' END AS motif
       FROM d),
 v AS (SELECT m.*, CASE WHEN motif IS NULL THEN description_txt END AS p_description,
              CASE WHEN motif IS NULL THEN CASE WHEN regexp_matches(montant_txt, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(montant_txt AS DECIMAL(15,2)) END END AS p_montant,

@@ -10,16 +10,18 @@ being read is ever overwritten.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from siteworks.operators import accounts, activity, finance, projects, search
+from siteworks.operators import accounts, activity, files, finance, projects, search
 from siteworks.operators.access import access_decisions as _access_decisions
 from siteworks.operators.changes import ChangeSet
-from siteworks.session import run_folder, staging
-from siteworks.sources.tables import Tables, load_tables, read_snapshot, write_snapshot
+from siteworks.session import checkpoint_root, run_folder, staging
+from siteworks.sources.tables import Tables, load_tables, read_snapshot, table_path, write_snapshot
 
 # Term used by the search jobs when run over a whole table set.
 DEFAULT_TERM = "nord"
@@ -79,6 +81,8 @@ stage_budget_fanout = _read(
     lambda t: finance.stage_budget(t, fanout=True),
     "Stage totals as the tracking service reports them: each ledger multiplied by the other's entry count.",
 )
+stage_budget_for_project = _read(finance.stage_budget_for_project)
+project_cash_curve = _read(finance.project_cash_curve)
 expenses_by_category = _read(finance.expenses_by_category)
 revenues_by_source = _read(finance.revenues_by_source)
 monthly_cash_trend = _read(finance.monthly_cash_trend)
@@ -93,6 +97,7 @@ project_expense_listing = _read(finance.project_expense_listing)
 # Progress and listings
 project_progress = _read(projects.project_progress)
 portfolio_dashboard = _read(projects.portfolio_dashboard)
+requested_projects = _read(projects.requested_projects)
 list_projects = _read(projects.list_projects)
 stages_with_crew = _read(projects.stages_with_crew)
 list_contractors = _read(projects.list_contractors)
@@ -142,6 +147,26 @@ def parse_api_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot(spark, folder, "requetes")
 
 
+def photo_content(spark: SparkSession, root: str) -> DataFrame:
+    """Every photo with the bytes of its stored file; photos without one are also written as a report."""
+    photos = files.photo_content(load_tables(spark, root), spark.read.parquet(table_path(root, "uploads")))
+    folder = run_folder(spark, "photo_content")
+    write_snapshot(photos, folder, "photos")
+    photos = read_snapshot(spark, folder, "photos")
+    write_snapshot(photos.where(~F.col("trouve")).select("id", "etape_id", "url"), folder, "sans_fichier")
+    return photos
+
+
+def audit_stored_files(spark: SparkSession, root: str) -> DataFrame:
+    """Which stored files are used, and which hold the same picture; unused ones are also written as a purge list."""
+    audit = files.audit_stored_files(load_tables(spark, root), spark.read.parquet(table_path(root, "uploads")))
+    folder = run_folder(spark, "audit_stored_files")
+    write_snapshot(audit, folder, "fichiers")
+    audit = read_snapshot(spark, folder, "fichiers")
+    write_snapshot(audit.where(~F.col("utilise")).select("id", "path"), folder, "purge")
+    return audit
+
+
 def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
     """The constraint report of all tracking tables, written as a table."""
     from siteworks.operators.quality import validate_constraints as report
@@ -152,11 +177,12 @@ def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_table_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Create stored copies of all tracking tables in a new folder and report them."""
+    """Create stored copies of all tracking tables, where absent, and report them."""
     from siteworks.sources.snapshots import create_table_snapshots as create
 
-    folder = run_folder(spark, "create_table_snapshots")
-    return create(spark, root, f"{folder}/tables")
+    # One target for each source folder, so a second run finds the tables of the first.
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return create(spark, root, f"{checkpoint_root(spark)}/siteworks/stored_tables/{source}")
 
 
 def budget_json_export(spark: SparkSession, root: str) -> DataFrame:

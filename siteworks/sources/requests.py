@@ -37,7 +37,7 @@ def form_field(body: Column, name: str) -> Column:
     """URL-decoded value of the first ``name=`` pair of a form body (NULL if absent)."""
     prefix = f"{name}="
     hit = F.try_element_at(F.filter(_form_pairs(body), lambda p: p.startswith(prefix)), F.lit(1))
-    raw = F.substring(hit, len(prefix) + 1, 1 << 30)
+    raw = F.substr(hit, F.lit(len(prefix) + 1))
     return F.try_url_decode(raw)
 
 
@@ -58,7 +58,10 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
     ``doc`` (the body as VARIANT when it is JSON-like), and ``valide`` (false when
     a body exists but does not parse as its format). Photo uploads
     (``multipart/form-data``) carry their metadata as JSON and are parsed as such.
+    JSON objects that repeat a key are legal (the last value counts), which the
+    session must allow when the plan runs.
     """
+    api_requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     req = distinct_by(api_requests, "seq")
     numbers = F.regexp_extract_all(F.col("path"), F.lit(r"[0-9]+"), 0)
     kind = _kind(F.col("content_type"))
@@ -109,14 +112,23 @@ def as_date(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
 
 
-def unreadable(text: Column, parsed: Column) -> Column:
-    """A value was sent (not NULL, not empty) but could not be read as its type."""
-    return text.isNotNull() & (text != "") & parsed.isNull()
+def unreadable(text: Column, parsed: Column, empty_is_none: bool = True) -> Column:
+    """A value was sent but could not be read as its type.
+
+    Empty text counts as no value, or with ``empty_is_none`` off as an unreadable one.
+    """
+    sent = text.isNotNull() & (text != "") if empty_is_none else text.isNotNull()
+    return sent & parsed.isNull()
+
+
+def is_empty(text: Column) -> Column:
+    """A text is missing: NULL or empty. ``"0"`` is a text like any other."""
+    return text.isNull() | (text == "")
 
 
 def is_missing(text: Column) -> Column:
-    """Missing in the service's sense: NULL, empty text or the number 0."""
-    return text.isNull() | (text == "") | (text.rlike(PLAIN_NUMBER) & (text.try_cast("double") == 0))
+    """An id, amount or date is missing in the service's sense: NULL, empty text or the number 0."""
+    return is_empty(text) | (text.rlike(PLAIN_NUMBER) & (text.try_cast("double") == 0))
 
 
 PARSED_COLUMNS = ("seq", "received_at", "actor_id", "method", "route", "cible", "cible2", "format", "valide")

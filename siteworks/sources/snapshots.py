@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -13,26 +14,38 @@ from siteworks.sources.tables import scan_table, table_path
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
 
 
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(make(path), make(new_path)):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def create_table_snapshots(spark: SparkSession, source: str, target: str,
                            tables: tuple[str, ...] = TRACKING_TABLES) -> DataFrame:
     """Create every absent table under ``target`` from ``source``; report what was done.
 
     Tables are read with their declared types, never inferred, so a stored value
     that does not fit makes the job fail. An existing table is left untouched, so
-    a second run reports ``cree`` false everywhere. Returns (table, lignes, cree),
+    a second run reports ``cree`` false everywhere. A table gets its name only when
+    it is complete; a folder of that name that some other writer left unfinished is
+    set aside, not removed. Returns (table, lignes, cree),
     where lignes counts the rows read, repeated rows included.
     """
     def create(name: str) -> bool:
         path = table_path(target, name)
-        if _exists(spark, path):
+        if _exists(spark, f"{path}/_SUCCESS"):
             return False
-        scan_table(spark, name, source).write.mode("errorifexists").parquet(path)
+        run = uuid.uuid4().hex
+        scan_table(spark, name, source).write.mode("errorifexists").parquet(f"{target}/_{name}-{run}")
+        if _exists(spark, path):
+            _rename(spark, path, f"{target}/_{name}-{run}-unfinished")
+        _rename(spark, f"{target}/_{name}-{run}", path)
         return True
 
     # Each table is an independent Spark job: a few run side by side.
