@@ -9,7 +9,8 @@ word (Viterbi). Words without a sign of disguise are left alone.
 Restored words are scored by marks: word beginnings and whole words that tell
 toxic texts from others. Marks are learned from labelled texts one at a time, the
 one that explains most toxic texts not yet explained first, so that what merely
-recurs in copies of one text is not picked. A mark's weight is the lower bound
+recurs in copies of one text is not picked. Signs that many toxic texts share which
+are no copies of each other are marks as well. A mark's weight is the lower bound
 of the share of toxic texts among those that show it; a text gets the weight of
 its strongest mark.
 
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteworks.llm.context_trees import BYTE_CLASS, count_contexts, train
+from siteworks.llm.simhash import fingerprint
 from siteworks.session import materialize
 
 # Letters that a character is used for, and what may be left out.
@@ -51,6 +53,9 @@ _EDGE = "\"'()[]{}<>,.;:?!*#%&$-_~…“”„«»¡¿"
 MARK_LENGTHS = (4, 5, 6, 7, 8)
 MARK_WORDS = 3
 SUPPORT, LEAST_SHARE = 4, 0.5
+# A sign is common when it shows in this part of the toxic texts, copies counted once, and hardly elsewhere.
+COMMON_PART, COMMON_SHARE, COMMON_CLEAN = 0.02, 0.7, 0.02
+COPY_BITS = 10
 MEMO = 400_000
 
 
@@ -146,12 +151,18 @@ def lower_share(hits: int, total: int, z: float = 2.0) -> float:
     return (middle - z * sqrt(share * (1 - share) / total + z * z / (4 * total * total))) / (1 + z * z / total)
 
 
-def choose_marks(shown: list[list[str]], clean: dict[str, int], support: int = SUPPORT,
+def copy_groups(prints: list[int]) -> list[int]:
+    """For each SimHash fingerprint, the place of the first one that is close to it."""
+    values = np.array(prints, np.uint64)
+    return [int((np.bitwise_count(values ^ value) <= COPY_BITS).argmax()) for value in values]
+
+
+def choose_marks(shown: list[list[str]], clean: dict[str, int], groups: list[int], support: int = SUPPORT,
                  least: float = LEAST_SHARE) -> tuple[dict[str, float], int]:
     """Marks that explain the toxic texts, and how many texts they leave unexplained.
 
-    ``shown`` holds the signs of each toxic text, ``clean`` how many other texts
-    show a sign. Among equals the shorter sign wins, then the alphabet.
+    ``shown`` holds the signs of each toxic text, ``groups`` a number shared by its
+    copies, ``clean`` how many other texts show a sign. Among equals the shorter sign wins, then the alphabet.
     """
     having: dict[str, set[int]] = {}
     for i, signs in enumerate(shown):
@@ -159,6 +170,10 @@ def choose_marks(shown: list[list[str]], clean: dict[str, int], support: int = S
             having.setdefault(sign, set()).add(i)
     weight = {s: lower_share(len(t), len(t) + clean.get(s, 0)) for s, t in having.items() if len(t) >= support}
     having = {s: set(having[s]) for s, w in weight.items() if w >= least}
+    common = max(2 * support, COMMON_PART * len(set(groups)))
+    spread = {s: len({groups[i] for i in t}) for s, t in having.items()}
+    shared = {s: w for s, n in spread.items() if n >= common and clean.get(s, 0) <= COMMON_CLEAN * n
+              and (w := lower_share(n, n + clean.get(s, 0))) >= COMMON_SHARE}
     marks, open_texts = {}, set(range(len(shown)))
     while having:
         sign = min(having, key=lambda s: (-len(having[s]) * weight[s], len(s), s))
@@ -169,7 +184,7 @@ def choose_marks(shown: list[list[str]], clean: dict[str, int], support: int = S
         open_texts -= texts
         done = set(texts)
         having = {s: left for s, t in having.items() if len(left := t - done) >= support}
-    return marks, len(open_texts)
+    return shared | marks, len(open_texts)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
@@ -188,13 +203,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                          .select("text", F.col("toxic").cast("long").alias("toxic")).distinct())
 
-    def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, set[str]]]:
+    def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, set[str]]]:
         words = _Words(bits)
         for batch in batches:
-            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+            for text in batch.column(0):
                 text = (text.as_py() or "").lower()
                 found = {w for t in set(text.split()) for w in words[t]} | set(spelled_words(text, bits))
-                yield toxic, signs_of(found)
+                yield text, signs_of(found)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[str] = Counter()
@@ -219,11 +234,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     telling = {s for s, n in frequent.items() if lower_share(n, n + clean.get(s, 0)) >= LEAST_SHARE}
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, found in signs(batches):
-            yield pa.record_batch([pa.array([sorted(found & telling)], pa.list_(pa.string()))], names=["signs"])
+        for text, found in signs(batches):
+            yield pa.record_batch([pa.array([sorted(found & telling)], pa.list_(pa.string())),
+                                   pa.array([str(fingerprint(text))])], names=["signs", "print"])
 
-    shown = [r.signs for r in toxic.mapInArrow(show, "signs array<string>").toLocalIterator()]
-    marks, left = choose_marks(shown, clean)
+    rows = list(toxic.mapInArrow(show, "signs array<string>, print string").toLocalIterator())
+    shown = [row.signs for row in rows]
+    marks, left = choose_marks(shown, clean, copy_groups([int(row["print"]) for row in rows]))
     return ToxicityModel(bits, marks, left / max(sample.count(), 1) if shown else 0.0)
 
 

@@ -81,5 +81,11 @@ def test_toxicity_with_null_repeated_and_missing_labels(spark):
 
 def test_marks_of_copies_are_not_chosen_beside_the_shared_mark():
     shown = [["1 idio", "1 copied"]] * 20 + [["1 idio", f"1 own{i}"] for i in range(20)]
-    marks, left = toxicity.choose_marks(shown, {})
+    marks, left = toxicity.choose_marks(shown, {}, [0] * 20 + list(range(20, 40)))
     assert list(marks) == ["1 idio"] and left == 0
+
+
+def test_every_common_insult_is_a_mark_even_if_others_explain_the_texts():
+    shown = [["1 idio", "1 moro"]] * 15 + [["1 idio"]] * 15
+    marks, _ = toxicity.choose_marks(shown, {}, list(range(30)))
+    assert set(marks) == {"1 idio", "1 moro"}
