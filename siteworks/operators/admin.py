@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteworks.functions.expr import distinct_by
+from siteworks.functions.expr import distinct_by, left_join_spread
 from siteworks.model import USER_ROLES
 from siteworks.operators.changes import (
     REQUEST_COLS,
@@ -166,8 +166,8 @@ def mark_all_notifications_read(t: Tables) -> ChangeSet:
         F.count_if(~F.coalesce(F.col("lu"), F.lit(False))).alias("_unread")
     )
     decided = materialize(
-        reqs.join(firsts, "actor_id", "left")
-        .join(unread, "actor_id", "left")
+        # Requests without an actor are kept off a single NULL-key partition.
+        left_join_spread(left_join_spread(reqs, firsts, "actor_id", "actor_id"), unread, "actor_id", "actor_id")
         .select(
             *REQUEST_COLS, "motif",
             F.when(F.col("_first").isNotNull() & (F.col("seq") > F.col("_first")), F.lit(0))
