@@ -6,6 +6,10 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +31,26 @@ def is_blank(c: Column) -> Column:
     return F.regexp_replace(c, rf"{WHITE}+", "") == F.lit("")
 
 
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """Lower-case characters that decompose into one letter and marks, and those letters, in the same order."""
+    accented, plain = [], []
+    for char in map(chr, range(0x80, sys.maxunicode + 1)):
+        parts = unicodedata.decomposition(char)
+        if parts and not parts.startswith("<") and char == char.lower():
+            letters = [c for c in unicodedata.normalize("NFD", char) if not unicodedata.category(c).startswith("M")]
+            if len(letters) == 1:
+                accented.append(char)
+                plain.append(letters[0])
+    return "".join(accented), "".join(plain)
+
+
+def plain_text(c: Column) -> Column:
+    """Lower case without accents; outer white space removed, inner runs of it made one space."""
+    letters = F.regexp_replace(F.translate(F.lower(c), *_accented_letters()), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(letters, rf"{WHITE}+", " "))
+
+
 def newest_first(c: str | Column) -> Column:
     """Descending order with NULL first, as the tracking service's database sorts."""
     return F.col(c).desc_nulls_first() if isinstance(c, str) else c.desc_nulls_first()

@@ -33,7 +33,9 @@ class ChangeSet:
     ``result`` has one row per request; ``tables`` the new snapshots by table
     name; ``quarantine`` the refused requests with their reason; ``purge`` the
     stored file urls to delete, when the job removes photos or documents;
-    ``added`` the rows that an insert job appends, by table name.
+    ``added`` the rows that an insert job appends, by table name, and ``requests``
+    every request it decided, as received, with the reason and the stored values
+    (``_v_<column>``).
     """
 
     result: DataFrame
@@ -41,6 +43,7 @@ class ChangeSet:
     quarantine: DataFrame | None = None
     purge: DataFrame | None = None
     added: dict[str, DataFrame] = field(default_factory=dict)
+    requests: DataFrame | None = None
 
 
 def requests_for(t: Tables, method: str, *routes: str) -> DataFrame:

@@ -14,20 +14,23 @@ each block the value carried in from the blocks before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 1 << 16
 
 
-def carry_forward(df: DataFrame, key: str, order: str, cols: list[str], block: int = BLOCK) -> DataFrame:
+def carry_forward(df: DataFrame, key: str, order: str, cols: list[str],
+                  block: int | Column = BLOCK) -> DataFrame:
     """For every row, the latest non-NULL value of each of ``cols`` at or before it.
 
     Values are taken per ``key`` in ``order``; each column is carried on its own.
+    ``block`` is how many steps of a numeric order form a block, or a column that
+    numbers the blocks and rises with the order.
     The result has the input columns plus ``<col>_so_far`` for each column.
     """
     blk = "_blk"
-    staged = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)))
+    staged = df.withColumn(blk, block if isinstance(block, Column) else F.floor(F.col(order) / F.lit(block)))
     inside = Window.partitionBy(key, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = staged.select(
         "*", *[F.last(c, ignorenulls=True).over(inside).alias(f"_loc_{c}") for c in cols]

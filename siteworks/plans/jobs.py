@@ -17,10 +17,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteworks.operators import accounts, activity, files, finance, projects, search
+from siteworks.operators import accounts, activity, crews, files, finance, ledger_checks, projects, search
 from siteworks.operators.access import access_decisions as _access_decisions
 from siteworks.operators.changes import ChangeSet
-from siteworks.session import checkpoint_root, run_folder, staging
+from siteworks.session import checkpoint_root, materialize, run_folder, staging
 from siteworks.sources.tables import Tables, load_tables, read_snapshot, table_path, write_snapshot
 
 # Term used by the search jobs when run over a whole table set.
@@ -101,6 +101,8 @@ requested_projects = _read(projects.requested_projects)
 list_projects = _read(projects.list_projects)
 stages_with_crew = _read(projects.stages_with_crew)
 list_contractors = _read(projects.list_contractors)
+crew_calendar = _read(crews.crew_calendar)
+merge_contractors = _change("merge_contractors", crews.merge_contractors)
 
 # Activity
 stage_photos = _read(activity.stage_photos)
@@ -147,6 +149,25 @@ def parse_api_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot(spark, folder, "requetes")
 
 
+def standardise_ledgers(spark: SparkSession, root: str) -> DataFrame:
+    """Both ledgers as one with unified categories; entries with faults are written to a quarantine table."""
+    folder = run_folder(spark, "standardise_ledgers")
+    with staging(spark):
+        entries = materialize(ledger_checks.standardise_ledgers(load_tables(spark, root)))
+        sound = F.size("anomalies") == 0
+        write_snapshot(entries.where(sound), folder, "registre")
+        write_snapshot(entries.where(~sound), folder, "quarantaine")
+    return read_snapshot(spark, folder, "registre").unionByName(read_snapshot(spark, folder, "quarantaine"))
+
+
+def repeated_ledger_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Expenses and revenues booked again because the same post came twice within a minute."""
+    folder = run_folder(spark, "repeated_ledger_posts")
+    with staging(spark):
+        write_snapshot(ledger_checks.repeated_ledger_posts(load_tables(spark, root)), folder, "repetitions")
+    return read_snapshot(spark, folder, "repetitions")
+
+
 def photo_content(spark: SparkSession, root: str) -> DataFrame:
     """Every photo with the bytes of its stored file; photos without one are also written as a report."""
     photos = files.photo_content(load_tables(spark, root), spark.read.parquet(table_path(root, "uploads")))

@@ -10,7 +10,9 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from siteworks.operators import access, activity, admin, deletes, files, finance, inserts, projects, search, updates
+from siteworks.operators import (
+    access, activity, admin, crews, deletes, files, finance, inserts, ledger_checks, projects, search, updates,
+)
 from siteworks.plans import jobs
 from siteworks.sources.snapshots import create_table_snapshots
 from siteworks.sources.tables import load_tables, table_path
@@ -162,3 +164,29 @@ def test_projects_named_by_requests(spark):
     log = [req(1, "PUT", "/api/chantiers/10", "{}"), req(2, "DELETE", "/api/chantiers/99"), req(3, "PUT", "/api/etapes/11", "{}")]
     t = bundle(spark, chantiers=[*PROJECTS, {"id": 11}], api_requests=log)
     assert [r.id for r in projects.requested_projects(t).collect()] == [10]
+
+
+def test_posts_sent_again_within_a_minute(spark):
+    body = '{"chantier_id": 10, "montant": 5, "categorie": "a"}'
+    start = dt.datetime(2026, 1, 1, 12, 59, 0)
+    after = {1: 0, 2: 60, 3: 120, 4: 181, 5: 181, 6: 3000}
+    log = [req(seq, "POST", "/api/budget/depenses", body) | {"received_at": start + dt.timedelta(seconds=s)}
+           for seq, s in after.items()]
+    log.append(log[1])
+    log.append(req(7, "POST", "/api/budget/depenses", body.replace("5", "6")) | {"received_at": start})
+    t = bundle(spark, utilisateurs=USERS, chantiers=PROJECTS, api_requests=log)
+    found = {(r.seq, r.premier_seq, r.registre, r.montant) for r in ledger_checks.repeated_ledger_posts(t).collect()}
+    assert found == {(2, 1, "depense", D("5")), (3, 1, "depense", D("5")), (5, 4, "depense", D("5"))}
+
+
+def test_merged_contractors_keep_their_lowest_id_and_links(spark):
+    people = [{"id": 4, "nom": "Élan", "prenom": "Zoé", "email": "z@x"},
+              {"id": 2, "nom": " elan", "prenom": "ZOE", "email": "Z@X ", "telephone": "1"},
+              {"id": 9, "nom": "elan", "prenom": "zoé", "telephone": "1", "email": ""},
+              {"id": 3, "nom": "elan", "prenom": "zoe", "email": ""}, {"id": 1, "nom": "autre", "prenom": "zoe", "telephone": "1"}]
+    links = [{"etape_id": 7, "intervenant_id": i} for i in (4, 9, 3)]
+    merged = crews.merge_contractors(bundle(spark, intervenants=people, etape_intervenants=links))
+    assert {tuple(r) for r in merged.result.collect()} == {(4, 2, 3), (2, 2, 3), (9, 2, 3), (3, 3, 1), (1, 1, 1)}
+    assert {r.id for r in merged.tables["intervenants"].collect()} == {1, 2, 3}
+    assert sorted(tuple(r) for r in merged.tables["etape_intervenants"].collect()) == [(7, 2), (7, 3)]
+    assert crews.merge_contractors(bundle(spark)).result.count() == 0
