@@ -1,4 +1,4 @@
-"""SimHash groups, connected components and document fingerprints."""
+"""SimHash groups and document fingerprints."""
 
 import random
 from hashlib import sha256
@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from siteworks.llm import fingerprints, simhash
-from siteworks.llm.components import connected_components
 
 
 def _groups(links, nodes):
@@ -23,16 +22,6 @@ def _groups(links, nodes):
     return root
 
 
-def test_components_of_chains_stars_and_random_links(spark):
-    draw = random.Random(3)
-    links = [(i, i + 1) for i in range(100, 140)] + [(200, 200 + i) for i in range(1, 40)]
-    links += [(draw.randrange(300, 400), draw.randrange(300, 400)) for _ in range(60)] + [(7, 7)]
-    found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
-    expected = _groups(links, {n for link in links for n in link})
-    assert found == {n: r for n, r in expected.items() if n in found}
-    assert {n for n, r in expected.items() if sum(x == r for x in expected.values()) > 1} == set(found)
-
-
 def _texts(count=120):
     draw = random.Random(5)
     words = ["w%d" % i for i in range(400)]
