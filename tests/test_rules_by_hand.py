@@ -11,7 +11,8 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from siteworks.operators import (
-    access, activity, admin, crews, deletes, files, finance, inserts, ledger_checks, projects, search, updates,
+    access, activity, admin, crews, deletes, files, finance, inserts, ledger_checks, projects, quality, search,
+    updates,
 )
 from siteworks.plans import jobs
 from siteworks.sources.snapshots import create_table_snapshots
@@ -190,3 +191,33 @@ def test_merged_contractors_keep_their_lowest_id_and_links(spark):
     assert {r.id for r in merged.tables["intervenants"].collect()} == {1, 2, 3}
     assert sorted(tuple(r) for r in merged.tables["etape_intervenants"].collect()) == [(7, 2), (7, 3)]
     assert crews.merge_contractors(bundle(spark)).result.count() == 0
+
+
+def test_each_constraint_by_hand(spark):
+    t = bundle(
+        spark, utilisateurs=[{"id": 1, "nom": "n" * 101, "prenom": "p", "email": "e", "role": "chef_projet"}],
+        chantiers=[{"id": 10, "nom": "n", "createur_id": 1}, {"id": 11, "nom": "n", "adresse": "a", "createur_id": 5}],
+        depenses=[{"id": 7, "chantier_id": 12, "montant": D("1")}] * 2, etape_intervenants=[{"etape_id": 3, "intervenant_id": 4}])
+    found = {tuple(r) for r in quality.validate_constraints(t).collect()}
+    assert found == {
+        ("utilisateurs", 1, None, "longueur", "nom"), ("utilisateurs", 1, None, "valeur", "role"),
+        ("chantiers", 10, None, "requis", "adresse"), ("chantiers", 11, None, "reference", "createur_id"),
+        ("depenses", 7, None, "doublon", "id"), ("depenses", 7, None, "reference", "chantier_id"),
+        ("etape_intervenants", 3, 4, "reference", "etape_id"), ("etape_intervenants", 3, 4, "reference", "intervenant_id"),
+    }
+
+
+def test_removed_photos_and_documents_are_listed_for_purging(spark):
+    t = bundle(
+        spark, utilisateurs=USERS, chantiers=PROJECTS,
+        api_requests=[req(1, "DELETE", "/api/chantiers/10"), req(2, "DELETE", "/api/photos/3"), req(3, "DELETE", "/api/photos/99")],
+        etapes=[{"id": 5, "chantier_id": 10}, {"id": 6, "chantier_id": 99}],
+        photos=[{"id": 1, "etape_id": 5, "url": "/uploads/1"}, {"id": 3, "etape_id": 6, "url": "/uploads/3"}],
+        chantier_documents=[{"id": 8, "chantier_id": 10, "url": "/uploads/docs/8"}, {"id": 9, "chantier_id": 99, "url": "/uploads/docs/9"}])
+    project = deletes.delete_projects(t)
+    assert sorted(r.url for r in project.purge.collect()) == ["/uploads/1", "/uploads/docs/8"]
+    assert [r.id for r in project.tables["photos"].collect()] == [3]
+    photo = deletes.delete_photos(t)
+    assert [r.url for r in photo.purge.collect()] == ["/uploads/3"]
+    assert [r.id for r in photo.tables["photos"].collect()] == [1]
+    assert [(r.seq, r.motif) for r in photo.quarantine.collect()] == [(3, "introuvable")]
