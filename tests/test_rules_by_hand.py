@@ -210,13 +210,15 @@ def test_each_constraint_by_hand(spark):
 def test_removed_photos_and_documents_are_listed_for_purging(spark):
     t = bundle(
         spark, utilisateurs=USERS, chantiers=PROJECTS,
-        api_requests=[req(1, "DELETE", "/api/chantiers/10"), req(2, "DELETE", "/api/photos/3"), req(3, "DELETE", "/api/photos/99")],
+        api_requests=[req(1, "DELETE", "/api/chantiers/10"), req(2, "DELETE", "/api/photos/3"), req(3, "DELETE", "/api/photos/99"),
+                      req(4, "DELETE", "/api/etapes/6")],
         etapes=[{"id": 5, "chantier_id": 10}, {"id": 6, "chantier_id": 99}],
         photos=[{"id": 1, "etape_id": 5, "url": "/uploads/1"}, {"id": 3, "etape_id": 6, "url": "/uploads/3"}],
         chantier_documents=[{"id": 8, "chantier_id": 10, "url": "/uploads/docs/8"}, {"id": 9, "chantier_id": 99, "url": "/uploads/docs/9"}])
     project = deletes.delete_projects(t)
     assert sorted(r.url for r in project.purge.collect()) == ["/uploads/1", "/uploads/docs/8"]
     assert [r.id for r in project.tables["photos"].collect()] == [3]
+    assert [r.url for r in deletes.delete_stages(t).purge.collect()] == ["/uploads/3"]
     photo = deletes.delete_photos(t)
     assert [r.url for r in photo.purge.collect()] == ["/uploads/3"]
     assert [r.id for r in photo.tables["photos"].collect()] == [1]
