@@ -4,7 +4,9 @@ A disguised word is read as the output of a noisy channel. Every character offer
 the letters it may stand for; separators may stand for nothing and stretched
 letters for one or two. The path through that lattice that is cheapest under the
 channel and a character language model of the corpus is taken as the intended
-word (Viterbi). Words without a sign of disguise are left alone.
+word (Viterbi). A doubled letter may be meant or be a disguise, so words with one
+are read both ways. Words without a look-alike sign or a doubled letter are left
+alone, and so are numbers.
 
 Restored words are scored by marks: word beginnings and whole words that tell
 toxic texts from others. Marks are learned from labelled texts one at a time, the
@@ -45,10 +47,17 @@ LEFT_OUT = set("*#%.-_~'")
 SUBSTITUTION_BITS, OMISSION_BITS, WORD_BREAK_BITS = 1.0, 1.0, 4.0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_DISGUISE = re.compile(r"[^\W\d_][\d@$!|+€*#%._~\-]+[^\W\d_]|^[\d@$!|+€]{1,2}[^\W\d_]|([^\W\d_])\1\1")
-_STRETCHED = re.compile(r"(.)\1{2,}")
-_SPELLED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*][^\W_]){3,}(?!\S)")
+_SIGN = re.compile(r"[\d@$!|+€*#%._~\-]|([^\W\d_])\1\1")
+_DOUBLED = re.compile(r"([^\W_]|[@$!|+€])\1")
+_STRETCHED, _REPEATED = re.compile(r"(.)\1{2,}", re.S), re.compile(r"(.)\1+", re.S)
+_GAP = r"[\s.,\-_*~/]"
+_SPELLED = re.compile(rf"(?<![^\W_])(?:[^\W_]|[@$!|+€])(?:{_GAP}++(?:[^\W_]|[@$!|+€])){{2,}}(?![^\W_])")
+_GAPS = re.compile(f"{_GAP}+")
 _EDGE = "\"'()[]{}<>,.;:?!*#%&$-_~…“”„«»¡¿"
+_PLAIN_EDGE = "".join(c for c in _EDGE if c not in STANDS_FOR)
+# Only the letters that no look-alike leaves open: those that share one are dropped, as are all that "*" may stand for.
+_OPEN = {x for letters in STANDS_FOR.values() if len(letters) > 1 for x in letters}
+_FIRM = str.maketrans({x: "" for x in _OPEN} | {c: "" if x[0] in _OPEN else x for c, x in STANDS_FOR.items()})
 
 MARK_LENGTHS = (4, 5, 6, 7, 8)
 MARK_WORDS = 3
@@ -59,53 +68,78 @@ COPY_BITS = 10
 MEMO = 400_000
 
 
-def restore(token: str, bits: np.ndarray, spelled: bool = False) -> str:
-    """The likeliest word behind a disguised token; several, separated by spaces, if ``spelled``."""
+def restore(token: str, bits: np.ndarray, spelled: bool = False, doubled: bool = False) -> str:
+    """The likeliest word behind a disguised token; several, separated by spaces, if ``spelled``.
+
+    Three equal characters or more count as stretched, with ``doubled`` two as well.
+    """
     steps: list[list[tuple[str, float]]] = []
     at = 0
     while at < len(token):
-        run = _STRETCHED.match(token, at)
+        run = (_REPEATED if doubled else _STRETCHED).match(token, at)
         char = token[at]
         at = run.end() if run else at + 1
         options = [(x, SUBSTITUTION_BITS) for x in STANDS_FOR.get(char, "")]
         if char.isalpha():
             options.append((char, 0.0))
-            if run:
-                options.append((char * 2, OMISSION_BITS))
+        if run:
+            options += [(x * 2, cost + OMISSION_BITS) for x, cost in options]
         if char in LEFT_OUT or not options:
             options.append(("", OMISSION_BITS))
         if spelled:
             options += [(" " + x, cost + WORD_BREAK_BITS) for x, cost in options if x]
         steps.append(options)
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # Cheapest way to each pair of last bytes: its cost, and its letters as a chain from the last to the first.
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     for options in [*steps, [(" ", 0.0)]]:
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (first, second), (cost, text) in best.items():
-            for letters, extra in options:
+        reached: dict[tuple[int, int], tuple[float, tuple]] = {}
+        coded = [(letters, extra, BYTE_CLASS[list(letters.encode())].tolist() if letters else [])
+                 for letters, extra in options]
+        for (first, second), (cost, chain) in best.items():
+            for letters, extra, classes in coded:
                 a, b, total = first, second, cost + extra
-                for byte in letters.encode():
-                    c = int(BYTE_CLASS[byte])
-                    total += float(bits[a << 12 | b << 6 | c])
+                for c in classes:
+                    total += bits.item(a << 12 | b << 6 | c)
                     a, b = b, c
                 if (a, b) not in reached or total < reached[a, b][0]:
-                    reached[a, b] = total, text + letters
+                    reached[a, b] = total, (letters, chain)
         best = reached
-    return min(best.values())[1].strip()
+    chain, parts = min(best.values(), key=lambda way: way[0])[1], []
+    while chain:
+        letters, chain = chain
+        parts.append(letters)
+    return "".join(reversed(parts)).strip()
+
+
+def firm_letters(word: str) -> str:
+    """What all readings of a word have in common: its letters that can't be another's disguise, repeats once."""
+    return _REPEATED.sub(r"\1", "".join(filter(str.isalpha, word.translate(_FIRM))))
 
 
-def restored_words(token: str, bits: np.ndarray) -> list[str]:
-    """Words of one token: its letters as written, and what a disguise stands for."""
+def readings(word: str, bits: np.ndarray, spelled: bool = False) -> list[str]:
+    """A disguised word restored with its doubled letters and, if it has any, without."""
+    found = [restore(word, bits, spelled)] if spelled or _SIGN.search(word) else []
+    return found + [restore(word, bits, spelled, doubled=True)] if _DOUBLED.search(word) else found
+
+
+def restored_words(token: str, bits: np.ndarray, starts: tuple[str, ...] = ("",)) -> list[str]:
+    """Words of one token: its letters as written, and what a disguise stands for.
+
+    Signs at its edges are read as punctuation and as letters. Readings whose firm
+    letters begin with none of ``starts`` are not worked out.
+    """
     words = _LETTERS.findall(token)
-    core = token.rstrip(_EDGE).lstrip("\"'([{<*#%&-_~.,")
-    if words and _DISGUISE.search(core):
-        words.append(restore(core, bits))
+    if words and (_SIGN.search(token) or _DOUBLED.search(token)):
+        for core in {token.rstrip(_EDGE).lstrip("\"'([{<*#%&-_~.,"): 0, token.strip(_PLAIN_EDGE): 0}:
+            if firm_letters(core).startswith(starts):
+                words += readings(core, bits)
     return words
 
 
 def spelled_words(text: str, bits: np.ndarray) -> list[str]:
     """Words written letter by letter."""
-    return [word for run in _SPELLED.findall(text)
-            for word in restore(re.sub(r"[ .\-_*]", "", run), bits, spelled=True).split()]
+    return [word for run in set(_SPELLED.findall(text)) if _LETTERS.search(run)
+            for reading in readings(_GAPS.sub("", run), bits, spelled=True) for word in reading.split()]
 
 
 class _Words(dict):
@@ -247,6 +281,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
 def toxicity_of(model: ToxicityModel) -> Callable[[Column], Column]:
     """A column function: text to its score between 0 and 1."""
     marked = {mark.partition(" ")[2] for mark in model.marks}
+    starts = tuple({firm_letters(sign) for sign in marked})
 
     def telling(words: Iterable[str]) -> tuple[str, ...]:
         return tuple(w for w in words if not marked.isdisjoint(_signs(w)))
@@ -255,7 +290,7 @@ def toxicity_of(model: ToxicityModel) -> Callable[[Column], Column]:
         def __missing__(self, token: str) -> tuple[str, ...]:
             if len(self) > MEMO:
                 self.clear()
-            self[token] = words = telling(restored_words(token, model.bits))
+            self[token] = words = telling(restored_words(token, model.bits, starts))
             return words
 
     @F.arrow_udf("double")

@@ -71,6 +71,31 @@ def test_disguised_insults_are_found_and_clean_texts_left_alone(spark):
     assert all(score[i] < 0.3 for i in range(5, 10)), score
 
 
+def test_every_kind_of_disguise_is_undone(spark):
+    # Made-up insults; the tables below stand for a corpus that holds them in plain writing.
+    insults = ["loser", "idiot", "stupid", "scum", "asshole"]
+    docs, _ = _toxicity_tables(spark)
+    docs = docs.withColumn("text", F.concat("text", F.when(F.col("doc_id") % 2 == 0, F.concat(F.lit(" you "), F.element_at(
+        F.array(*map(F.lit, insults)), (F.col("doc_id") / 2 % 5 + 1).cast("int")))).otherwise(" letter book summer")))
+    labels = docs.select("doc_id", F.col("text").rlike("|".join(insults)).cast("int").alias("toxic"))
+    model = toxicity.train_toxicity(docs, labels)
+    disguised = ["1053r", "10$er", "idi07", "stuupid", "iiddiioott", "s c u m.", "i  d  i  o  t", "(i d i o t)", "i\nd\ni\no\nt",
+                 "a55hole", "assh0le", "$tupid", "l0$er$$", "sscuum", "i, d, i, o, t", "$ c u m"]
+    clean = ["letter", "book 24 summer!", "a b c", "1 2 3 4 5", "100$", "garden_window.txt"]
+    asked = spark.createDataFrame([(t, f"the {t} there") for t in disguised + clean], "word string, text string")
+    score = {r.word: r.s for r in asked.select("word", toxicity.toxicity_of(model)("text").alias("s")).collect()}
+    assert [w for w in disguised if score[w] < 0.5] == [] and [w for w in clean if score[w] >= 0.3] == []
+
+
+def test_readings_keep_their_firm_letters():
+    bits = np.random.default_rng(4).uniform(1, 9, CONTEXTS).astype(np.float32)
+    draw = np.random.default_rng(5)
+    for _ in range(500):
+        token = "".join(draw.choice(list("abstl15$7*-.é²0ss"), 8))
+        for word in toxicity.readings(token, bits):
+            assert toxicity.firm_letters(word) == toxicity.firm_letters(token), (token, word)
+
+
 def test_toxicity_with_null_repeated_and_missing_labels(spark):
     docs, labels = _toxicity_tables(spark)
     odd = labels.unionByName(labels).unionByName(spark.createDataFrame([(None, 1), (3, None)], labels.schema))
