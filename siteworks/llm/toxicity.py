@@ -62,6 +62,8 @@ _FIRM = str.maketrans({x: "" for x in _OPEN} | {c: "" if x[0] in _OPEN else x fo
 MARK_LENGTHS = (4, 5, 6, 7, 8)
 MARK_WORDS = 3
 SUPPORT, LEAST_SHARE = 4, 0.5
+# A text without a mark scores no higher, however many toxic texts are left unexplained: only a mark speaks against a text.
+MOST_UNMARKED = 0.25
 # A sign is common when it shows in this part of the toxic texts, copies counted once, and hardly elsewhere.
 COMMON_PART, COMMON_SHARE, COMMON_CLEAN = 0.02, 0.7, 0.02
 COPY_BITS = 10
@@ -275,7 +277,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     rows = list(toxic.mapInArrow(show, "signs array<string>, print string").toLocalIterator())
     shown = [row.signs for row in rows]
     marks, left = choose_marks(shown, clean, copy_groups([int(row["print"]) for row in rows]))
-    return ToxicityModel(bits, marks, left / max(sample.count(), 1) if shown else 0.0)
+    return ToxicityModel(bits, marks, min(left / max(sample.count(), 1), MOST_UNMARKED))
 
 
 def toxicity_of(model: ToxicityModel) -> Callable[[Column], Column]:

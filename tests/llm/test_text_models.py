@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from siteworks.llm import language_id, toxicity, utf8
+from siteworks.llm import language_id, queries, toxicity, utf8
 from siteworks.llm.context_trees import CLASSES, CONTEXTS, code_lengths, context_codes, count_contexts
 
 ENGLISH = "the quick brown fox jumps over the lazy dog and then it sleeps under the old oak tree"
@@ -104,6 +104,15 @@ def test_toxicity_with_null_repeated_and_missing_labels(spark):
     assert toxicity.train_toxicity(docs.limit(0), labels).marks == {}
 
 
+def test_few_or_mostly_toxic_labels_reject_no_unmarked_text(spark):
+    # Made-up labelled texts without a word in common.
+    docs = spark.createDataFrame([(i, chr(97 + i) * 2 + "x" + chr(98 + i) * 2) for i in range(12)], "doc_id long, text string")
+    for n, toxic in ((3, 1), (12, 11)):
+        model = toxicity.train_toxicity(docs, docs.where(f"doc_id < {n}").selectExpr("doc_id", f"int(doc_id < {toxic}) toxic"))
+        scores = [r.s for r in docs.select(toxicity.toxicity_of(model)("text").alias("s")).collect()]
+        assert model.marks == {} and 0 < max(scores) < queries.TOXIC_SCORE
+
+
 def test_marks_of_copies_are_not_chosen_beside_the_shared_mark():
     shown = [["1 idio", "1 copied"]] * 20 + [["1 idio", f"1 own{i}"] for i in range(20)]
     marks, left = toxicity.choose_marks(shown, {}, [0] * 20 + list(range(20, 40)))
