@@ -110,17 +110,39 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     return bits.reshape(-1).astype(np.float32)
 
 
-def train(counts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Labels and one row of code lengths for each, from ``count_contexts``.
+def unseen_code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Bits for each coded context if the occurrence at hand had not been in training.
+
+    Weighted with ``counts`` they tell what new text of the same kind costs, also
+    after little training. They are slightly too long, as escapes rule out no bytes.
+    """
+    tree = counts.reshape(CLASSES, CLASSES, CLASSES).astype(float)
+    share = np.full(CLASSES, 1 / CLASSES)
+    for seen in (tree.sum((0, 1)), tree.sum(0), tree):
+        others = np.maximum(seen.sum(-1, keepdims=True) - 1, 0)
+        distinct = (seen > 0).sum(-1, keepdims=True)
+        escape = np.where(others > 0, np.maximum(distinct - 1, 0.5) / np.maximum(others + distinct - 1, 1), 1.0)
+        share = np.where(seen > 1, (seen - 1) / np.maximum(others + distinct, 1), escape * share)
+    bits = -np.log2(share)
+    bits[:, 0, 0] = 0
+    return bits.reshape(-1)
+
+
+def count_tables(counts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Labels and one row of counts for each, from ``count_contexts``.
 
     At most 262,144 rows a label come to the driver, whatever the corpus.
     """
     rows = counts.toPandas()
     labels = sorted(rows["label"].dropna().unique())
-    tables = np.zeros((len(labels), CONTEXTS), np.float32)
+    tables = np.zeros((len(labels), CONTEXTS))
     for i, label in enumerate(labels):
         own = rows[rows["label"] == label]
-        table = np.zeros(CONTEXTS)
-        table[own["code"].to_numpy()] = own["n"].to_numpy()
-        tables[i] = code_lengths(table)
+        tables[i, own["code"].to_numpy()] = own["n"].to_numpy()
     return labels, tables
+
+
+def train(counts: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Labels and one row of code lengths for each, from ``count_contexts``."""
+    labels, tables = count_tables(counts)
+    return labels, np.array([code_lengths(table) for table in tables], np.float32).reshape(-1, CONTEXTS)

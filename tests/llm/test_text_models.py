@@ -45,6 +45,22 @@ def test_language_of_clear_odd_and_missing_texts(spark):
     assert kept.columns == asked.columns and {r.id for r in kept.collect()} == {0, 1, 5}
 
 
+def test_texts_in_other_languages_are_not_known(spark):
+    # Made-up sentences from a few words of each learned language.
+    draw = np.random.default_rng(7)
+    docs = spark.createDataFrame([(lang, " ".join(draw.choice(words.split(), 40))) for lang, words in
+                                  (("en", ENGLISH), ("de", GERMAN)) for _ in range(50)], "lang string, text string")
+    model = language_id.train_languages(docs)
+    known = ["the old dog sleeps", "unter der eiche schläft", "The lazy fox jumps. Der faule hund springt dann.", "dog",
+             "the key is 9dd3c80004c73dc9e548fee51 and then it sleeps", "the dog " * 50_000]
+    foreign = ["Questa mattina sono andato al mercato e ho comprato del pane fresco.", "qxzv kjwp trfg mnbl zxcq wpoj vkdh gqzt",
+               "Dzisiaj rano poszedłem na targ i kupiłem świeży chleb.", "Tänä aamuna kävin torilla ja ostin tuoretta leipää.",
+               "Этим утром я пошёл на рынок"]
+    asked = spark.createDataFrame([(t,) for t in known + foreign], "text string")
+    assert {r.text for r in language_id.in_known_language(asked, model).collect()} == set(known)
+    assert language_id.in_known_language(asked, language_id.train_languages(docs.limit(0))).count() == 0
+
+
 def test_language_without_any_label(spark):
     docs = spark.createDataFrame([(None, "text")], "lang string, text string")
     model = language_id.train_languages(docs)
