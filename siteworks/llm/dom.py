@@ -22,6 +22,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements whose content is no text of the page.
 SILENT = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "object", "select", "button"}
+# Those of them that browsers read up to their closing tag even if the opening one ends in "/>".
+RAW = {"script", "style", "title", "textarea", "noscript", "iframe"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # A new element of these kinds ends an open one of the listed kinds.
@@ -90,6 +92,8 @@ def parse(html: str) -> Page:
                     break
             continue
         if tag in SILENT:
+            if found[3].endswith("/") and tag not in RAW:
+                continue
             end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
             at = end.end() if end else len(html) if tag in ("script", "style") else at
             continue

@@ -161,6 +161,13 @@ def test_trees_equal_the_fitted_model(spark):
     assert [float(m > 0) for m in margin] == expected
 
 
+def test_a_self_closed_drawing_hides_nothing_behind_it(trees):
+    html, text = PAGES[0]
+    html = html.replace("<header id=top>", '<header id=top><svg class="icon"/>').replace("<footer>", "<footer><svg><text>x</text></svg>")
+    assert main_text.extract([html], trees) == [text]
+    assert parse("<svg/>one<svg><text>two</text></svg><script src='a'/>three</script>four").texts[1:] == ["one", "four"]
+
+
 def test_node_tables_know_their_subtrees():
     page = parse("<div><p>one<p>two</div><p>three")
     assert page.texts[1:] == ["", "", "one", "", "two", "", "three"] and page.ends[1] == 6
