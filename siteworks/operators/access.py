@@ -20,34 +20,38 @@ LEDGER_PREFIXES = ("/api/budget/depenses", "/api/budget/revenus", "/api/depenses
 MANAGER_ROLES = ("admin", "chef_chantier")
 
 
-def with_decisions(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``decision`` (200, 401 or 403) to parsed requests.
+def decision_for(path: Column, known: Column, statut: Column, role: Column) -> Column:
+    """200, 401 or 403 for a request to ``path`` by an actor in the given state.
 
     401: no actor or an unknown one; 403: actor not exactly 'actif', or a role
     gate fails (administration needs 'admin', ledger writes 'admin' or
-    'chef_chantier'); registration needs no actor. Accounts are taken as given.
+    'chef_chantier'); registration needs no actor.
     """
-    actors = users.select(
-        F.col("id").alias("actor_id"), F.col("role").alias("_role"), F.col("statut").alias("_statut"),
-        F.lit(True).alias("_known"),
-    )
-    path = F.col("path")
     ledger = F.lit(False)
     for prefix in LEDGER_PREFIXES:
         ledger = ledger | path.startswith(prefix)
-    role = F.col("_role")
-    decision = (
+    return (
         F.when(path == REGISTER_PATH, 200)
-        .when(F.col("_known").isNull(), 401)
-        .when(~F.col("_statut").eqNullSafe("actif"), 403)
+        .when(~F.coalesce(known, F.lit(False)), 401)
+        .when(~statut.eqNullSafe("actif"), 403)
         .when(path.startswith(ADMIN_PREFIX) & ~role.eqNullSafe("admin"), 403)
         .when(ledger & ~F.coalesce(role.isin(*MANAGER_ROLES), F.lit(False)), 403)
         .otherwise(200)
+        .cast("int")
+    )
+
+
+def with_decisions(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``decision`` (see ``decision_for``) to parsed requests, accounts taken as given."""
+    actors = users.select(
+        F.col("id").alias("actor_id"), F.col("role").alias("_role"), F.col("statut").alias("_statut"),
+        F.lit(True).alias("_known"),
     )
+    decision = decision_for(F.col("path"), F.col("_known"), F.col("_statut"), F.col("_role"))
     # Requests without an actor are kept off a single NULL-key partition.
     return (
         left_join_spread(requests, actors, "actor_id", "actor_id")
-        .withColumn("decision", decision.cast("int"))
+        .withColumn("decision", decision)
         .drop("_role", "_statut", "_known")
     )
 

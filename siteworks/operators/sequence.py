@@ -63,3 +63,33 @@ def last_per_key(df: DataFrame, key: str, order: str, cols: list[str]) -> DataFr
 def first_per_key(df: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
     """The smallest ``order`` value per key (one row per key), as ``_first``."""
     return df.groupBy(*keys).agg(F.min(order).alias("_first"))
+
+
+def state_before(df: DataFrame, key: str, order: str, cols: list[str], count: str, block: int = BLOCK) -> DataFrame:
+    """For every row, what the rows of its ``key`` with a smaller ``order`` left behind.
+
+    That is the latest non-NULL value of each of ``cols`` and the sum of
+    ``count``, which replace the row's own. Scanned in blocks like
+    ``carry_forward``, so a hot key is not one task's work.
+    """
+    staged = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    inside = Window.partitionBy(key, "_blk").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    local = staged.select(
+        *[c for c in df.columns if c not in (*cols, count)], "_blk",
+        *[F.last(c, ignorenulls=True).over(inside).alias(f"_loc_{c}") for c in cols],
+        F.sum(count).over(inside).alias("_loc_sum"),
+    )
+    ends = staged.groupBy(key, "_blk").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_end_{c}") for c in cols],
+        F.sum(count).alias("_end_sum"),
+    )
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(
+        key, "_blk", *[F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_in_{c}") for c in cols],
+        F.sum("_end_sum").over(earlier).alias("_in_sum"),
+    )
+    return local.join(carried, [key, "_blk"]).select(
+        *[c for c in df.columns if c not in (*cols, count)],
+        *[F.coalesce(f"_loc_{c}", f"_in_{c}").alias(c) for c in cols],
+        (F.coalesce("_loc_sum", F.lit(0)) + F.coalesce("_in_sum", F.lit(0))).alias(count),
+    )

@@ -1,4 +1,4 @@
--- Photo uploads: images up to 5 MiB by extension or MIME type, recorded in the manifest.
+-- Photo uploads: images up to 5 MiB by extension or MIME type, for existing stages, recorded in the manifest.
 WITH req AS (
   SELECT r.*, regexp_replace(r.path, '[0-9]+', ':id', 'g') AS route,
          TRY_CAST(regexp_extract_all(r.path, '[0-9]+')[1] AS BIGINT) AS cible,
@@ -25,7 +25,7 @@ m AS (SELECT x.*, CASE WHEN decision <> 200 THEN 'acces' WHEN NOT valide THEN 'f
                                     OR COALESCE(regexp_matches(regexp_replace(mime, 'image/', ''), 'jpeg|jpg|png|gif|webp'), false))
                             OR COALESCE(TRY_CAST(size_txt AS BIGINT) > 5242880, false) THEN 'fichier'
                        WHEN (e_txt IS NULL OR e_txt = '' OR (regexp_matches(e_txt, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') AND TRY_CAST(e_txt AS DOUBLE) = 0)) THEN 'requis'
-                       WHEN NOT regexp_matches(e_txt, '^[+-]?[0-9]+$') THEN 'type' END AS motif
+                       WHEN NOT COALESCE(regexp_matches(e_txt, '^[+-]?[0-9]+$') AND TRY_CAST(e_txt AS BIGINT) IN (SELECT id FROM etapes), false) THEN 'reference' END AS motif
       FROM x),
 hw AS (SELECT COALESCE(MAX(id), 0) AS hw FROM photos)
 SELECT seq, CASE WHEN motif IS NULL THEN 'applique' ELSE 'refuse' END AS resultat, motif,

@@ -131,6 +131,12 @@ def is_missing(text: Column) -> Column:
     return is_empty(text) | (text.rlike(PLAIN_NUMBER) & (text.try_cast("double") == 0))
 
 
+def is_falsy(name: str) -> Column:
+    """Text field ``name`` is missing: NULL, empty, or sent as the number 0 (the text "0" is a value)."""
+    sent = F.to_json(F.try_variant_get(F.col("doc"), f"$.{name}", "variant"))
+    return is_empty(field(name)) | F.coalesce(~sent.startswith('"') & is_missing(field(name)), F.lit(False))
+
+
 PARSED_COLUMNS = ("seq", "received_at", "actor_id", "method", "route", "cible", "cible2", "format", "valide")
 
 
