@@ -8,7 +8,7 @@ result rows.
 
 from __future__ import annotations
 
-from siteworks.operators import admin, deletes, inserts, updates
+from siteworks.operators import admin, deletes, inserts, replay, updates
 from siteworks.plans.jobs import _change
 
 insert_expenses = _change("insert_expenses", inserts.insert_expenses)
@@ -41,3 +41,5 @@ reactivate_users = _change("reactivate_users", admin.reactivate_users)
 change_user_roles = _change("change_user_roles", admin.change_user_roles)
 mark_notifications_read = _change("mark_notifications_read", admin.mark_notifications_read)
 mark_all_notifications_read = _change("mark_all_notifications_read", admin.mark_all_notifications_read)
+
+replay_request_log = _change("replay_request_log", replay.replay_request_log)
