@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteworks.llm import language_id as languages
-from siteworks.llm import byte_bpe, fingerprints, license_scan, main_text, packing, quality_rules, sharding, simhash, toxicity
+from siteworks.llm import byte_bpe, fingerprints, license_scan, main_text, packing, quality_rules, sharding, simhash, spelling, toxicity
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 0
 TOXIC_FOLDS, TOXIC_HELD_OUT, TOXIC_SCORE = 4, 2, 0.3
@@ -131,3 +131,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     text = main_text.main_text(main_text.train_main_text(spark))
     return (read(spark, folder, "pages").select("page_id", "url", text(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repeated word of at least seven letters with the word it is a variant of."""
+    return spelling.spelling_forms(spelling.count_words(read(spark, folder, "documents")))
