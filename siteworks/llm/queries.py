@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteworks.llm import language_id as languages
-from siteworks.llm import byte_bpe, fingerprints, license_scan, main_text, minhash, packing, quality_rules, sharding, simhash, spelling, toxicity
+from siteworks.llm import byte_bpe, fingerprints, license_scan, main_text, minhash, packing, phrases, quality_rules, sharding, simhash, spelling, toxicity
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 0
 TOXIC_FOLDS, TOXIC_HELD_OUT, TOXIC_SCORE = 4, 2, 0.3
@@ -142,3 +142,8 @@ def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near-duplicates by shared shingles, and whether it stands for the group."""
     groups = minhash.near_duplicates(read(spark, folder, "documents"))
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return phrases.collocations(read(spark, folder, "documents"))
