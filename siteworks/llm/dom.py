@@ -15,7 +15,8 @@ import numpy as np
 TEXT = "#text"
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
-                  r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+                  # A quote without its partner is an ordinary sign, so a tag always ends and is read once.
+                  r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>?", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -24,13 +25,15 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SILENT = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "object", "select", "button"}
 # Those of them that browsers read up to their closing tag even if the opening one ends in "/>".
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
-          "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # A new element of these kinds ends an open one of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2",
                   "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
+# Elements that stand apart from the text around them; all others are part of its lines.
+BLOCKS = ENDS_PARAGRAPH | {"body", "br", "caption", "center", "dd", "details", "dialog", "dir", "dt", "figcaption", "figure",
+                           "head", "hgroup", "html", "legend", "li", "menu", "optgroup", "option", "search", "summary",
+                           "tbody", "td", "tfoot", "th", "thead", "title", "tr"}
 SCOPES = {"table", "ul", "ol", "dl", "div", "section", "article", "main", "aside", "td", "th", "li", "body"}
 
 
@@ -51,6 +54,8 @@ def parse(html: str) -> Page:
     """Node table of a page; unclosed, crossing and cut-off tags are mended as browsers do, roughly."""
     page = Page(["html"], [-1], [0], [0], [""], [""], [0])
     stack, block, at = [0], 0, 0
+    open_at = {"html": [0]}  # heights in the stack of each open kind, the scopes together under ""
+    never_closed: set[str] = set()
 
     def add(tag: str, names: str, text: str) -> int:
         page.tags.append(tag)
@@ -64,7 +69,13 @@ def parse(html: str) -> Page:
 
     def close(height: int) -> None:
         while len(stack) > height:
-            page.ends[stack.pop()] = len(page.tags)
+            node = stack.pop()
+            page.ends[node] = len(page.tags)
+            for kind in (page.tags[node], "") if page.tags[node] in SCOPES else (page.tags[node],):
+                open_at[kind].pop()
+
+    def highest(kinds: set[str]) -> int:
+        return max((open_at[kind][-1] for kind in kinds if open_at.get(kind)), default=0)
 
     while at < len(html):
         found = _TAG.search(html, at)
@@ -74,7 +85,8 @@ def parse(html: str) -> Page:
             if text and not text.isspace():
                 add(TEXT, "", text)
             elif text and page.tags[-1] == TEXT:
-                page.texts[-1] += " "
+                if not page.texts[-1].endswith(" "):
+                    page.texts[-1] += " "
             elif text:
                 block += 1
         if not found:
@@ -83,30 +95,29 @@ def parse(html: str) -> Page:
         if found[2] is None:
             continue
         tag = found[2].lower()
-        if tag not in INLINE:
+        if tag in BLOCKS:
             block += 1
         if found[1]:
-            for height in range(len(stack) - 1, 0, -1):
-                if page.tags[stack[height]] == tag:
-                    close(height)
-                    break
+            if height := highest({tag}):
+                close(height)
             continue
         if tag in SILENT:
             if found[3].endswith("/") and tag not in RAW:
                 continue
-            end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
+            end = None if tag in never_closed else re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
+            if end is None:
+                never_closed.add(tag)
             at = end.end() if end else len(html) if tag in ("script", "style") else at
             continue
         ends = {"p"} if tag in ENDS_PARAGRAPH else ENDS.get(tag, set())
-        for height in range(len(stack) - 1, 0, -1) if ends else ():
-            if page.tags[stack[height]] in ends:
-                close(height)
-                break
-            if page.tags[stack[height]] in SCOPES:
-                break
+        height = highest(ends)
+        if height and height >= highest({""}):
+            close(height)
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])) if "=" in found[3] else ""
         node = add(tag, names, "")
         if tag not in VOID and not found[3].endswith("/"):
+            for kind in (tag, "") if tag in SCOPES else (tag,):
+                open_at.setdefault(kind, []).append(len(stack))
             stack.append(node)
     close(0)
     return page

@@ -1,5 +1,6 @@
 """Quality rules, sharding, licence scans and main text of pages."""
 
+import time
 import random
 import re
 from collections import Counter
@@ -173,3 +174,21 @@ def test_node_tables_know_their_subtrees():
     assert page.texts[1:] == ["", "", "one", "", "two", "", "three"] and page.ends[1] == 6
     _, _, _, chars = node_features([page, parse("<i>x</i>")])
     assert chars[0] == 11 and chars[1] == 6 and chars[-1] == 1
+
+
+@pytest.mark.parametrize("html, text", [
+    ("foo<img src=a>bar", "foobar"), ("see <data value=1>one</data>, two", "see one, two"), ("a<br>b<p>c</p>d", "a b c d"),
+    ("<ruby>kan<rt>x</rt></ruby>ji <x-own>a</x-own>b", "kanxji ab"), ("<td>1</td><td>2</td>", "1 2"),
+    ("un<script>x</script>broken <b>b</b> <i>i</i>", "unbroken b i"), ("<p title='x>open quote</p> end", "open quote end"),
+])
+def test_only_blocks_part_words(html, text):
+    page = parse(html)
+    assert main_text.kept_text(page, np.ones(len(page.tags), bool)) == text
+
+
+@pytest.mark.parametrize("part, end", [("<a b ", '"'), ("<svg>", ""), ("<b>", "</i>" * 200_000), ("<p><div><b>", "<h1></h1>" * 100_000),
+                                       ("</b> ", ""), ("<!--", ""), ("<a href='", "")])
+def test_broken_pages_are_read_in_linear_time(part, end):
+    start = time.process_time()
+    parse("text" + part * (1_000_000 // len(part)) + end)
+    assert time.process_time() - start < 20
