@@ -142,14 +142,17 @@ def _verified(size: int, percent: int):
     return check
 
 
-def _links(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(node, root) for every node of ``nodes`` (node, n, registers) that links to another."""
+def _links(nodes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, root) for every node that links to another; ``rows`` has the text of each (doc_id, text_hash)."""
     bands = F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BUCKETS // BAND - 1)),
         lambda i: F.xxhash64(i, F.substr("registers", i * BAND + 1, F.lit(BAND)))))
     keyed = materialize(nodes.select("node", bands.alias("band"), F.col("node").alias("root")))
     shared = keyed.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band")
     waiting = materialize(keyed.join(shared, "band", "left_semi"))
+    # Only candidates' texts are read again, and written once for all rounds.
+    candidates = materialize(nodes.select("node", "doc_id", "text_hash").join(waiting.select("node").distinct(), "node", "left_semi"))
+    texts = materialize(rows.join(candidates, ["doc_id", "text_hash"]).select("node", "text").dropDuplicates(["node"]))
     facts = nodes.select("node", F.struct("n", "registers").alias("facts"))
     likeness, verify = _likeness(), _verified(size, percent)
     # The first ones of a band are no particular documents, as they are ranked by a hash.
@@ -190,9 +193,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = signed.where("doc_id is not null and n > 0")
     nodes = materialize(named.groupBy("digest").agg(F.min(F.struct("doc_id", "text_hash", "n", "registers")).alias("first"))
                         .select("digest", "first.*", F.monotonically_increasing_id().alias("node")))
-    texts = rows.withColumn("text_hash", F.xxhash64("text")).join(
-        nodes.select("doc_id", "text_hash", "node"), ["doc_id", "text_hash"]).select("node", "text").dropDuplicates(["node"])
-    roots = _links(nodes.select("node", "n", "registers"), texts, shingle, percent)
+    roots = _links(nodes, rows.withColumn("text_hash", F.xxhash64("text")), shingle, percent)
     grouped = materialize(nodes.join(roots, "node", "left").select("digest", "doc_id", F.coalesce("root", "node").alias("root")))
     lowest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = materialize(grouped.join(lowest, "root").select("digest", "component_id"))
