@@ -9,7 +9,8 @@ the likely ones are verified on their full shingle sets.
 
 Texts with equal shingle sets are compared once. Candidates that share a band are
 not paired with each other: all meet one of them first, and only those that are not
-yet in one group meet further ones. A large group of near copies thus costs one
+yet in one group meet further ones. Two texts do not meet if the shingles that no
+other candidate has already part them too far. A large group of near copies thus costs one
 comparison for each member, and no candidate between different groups is left out.
 
 NULL texts and texts without words have no shingles and link to nothing. Texts
@@ -24,7 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteworks.operators.components import connected_components
@@ -126,6 +127,15 @@ def _likeness():
     return compare
 
 
+def _hashes(size: int):
+    @F.arrow_udf("array<long>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        known = _Words()
+        return pa.array([shingles(text.as_py(), size, known).view(np.int64) for text in texts], pa.list_(pa.int64()))
+
+    return hashes
+
+
 def _verified(size: int, percent: int):
     @F.arrow_udf("boolean")
     def check(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -153,14 +163,28 @@ def _links(nodes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFr
     # Only candidates' texts are read again, and written once for all rounds.
     candidates = materialize(nodes.select("node", "doc_id", "text_hash").join(waiting.select("node").distinct(), "node", "left_semi"))
     texts = materialize(rows.join(candidates, ["doc_id", "text_hash"]).select("node", "text").dropDuplicates(["node"]))
-    facts = nodes.select("node", F.struct("n", "registers").alias("facts"))
+    alone = (texts.select("node", F.explode(_hashes(size)("text")).alias("shingle")).groupBy("shingle")
+             .agg(F.count("*").alias("_n"), F.min("node").alias("node")).where("_n = 1")
+             .groupBy("node").agg(F.count("*").alias("alone")))
+    facts = materialize(nodes.join(candidates.select("node"), "node", "left_semi").join(alone, "node", "left")
+                        .select("node", "n", F.coalesce("alone", F.lit(0)).alias("alone"), "registers"))
+
+    def may_link(common: Column, differing: Column) -> Column:
+        return common * 100 >= (common + differing) * percent
+
+    sized = facts.select("node", F.struct("n", "alone").alias("size")).where(may_link(F.col("n") - F.col("alone"), F.col("alone")))
+    waiting = materialize(waiting.join(sized, "node"))
+    facts = facts.select("node", F.struct("n", "registers").alias("facts"))
     likeness, verify = _likeness(), _verified(size, percent)
-    # The first ones of a band are no particular documents, as they are ranked by a hash.
-    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("node"), "node"))
-    links, met = None, FIRST
+    # Members with the fewest shingles of their own come first, as most others may link to them.
+    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.col("size.alone") / F.col("size.n"), F.xxhash64("node"), "node"))
+    links, roots, met = None, None, FIRST
     while True:
         chosen = materialize(waiting.withColumn("_rank", rank).where(F.col("_rank") <= met).drop("_rank"))
-        pairs = waiting.join(chosen.withColumnsRenamed({"node": "pivot", "root": "pivot_root"}), "band").where("root <> pivot_root")
+        pivots = chosen.withColumnsRenamed({"node": "pivot", "root": "pivot_root", "size": "pivot_size"})
+        shared = F.least(F.col("size.n") - F.col("size.alone"), F.col("pivot_size.n") - F.col("pivot_size.alone"))
+        pairs = waiting.join(pivots, "band").where(
+            (F.col("root") != F.col("pivot_root")) & may_link(shared, F.col("size.alone") + F.col("pivot_size.alone")))
         pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
         pairs = pairs.join(facts.toDF("a", "fa"), "a").join(facts.toDF("b", "fb"), "b")
         likely = materialize(pairs.where(
@@ -168,10 +192,12 @@ def _links(nodes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFr
         checked = likely.join(texts.toDF("b", "tb"), "b").join(texts.toDF("a", "ta"), "a")
         found = materialize(checked.where(verify("ta", "tb")).select("a", "b"))
         links = found if links is None else links.unionByName(found)
-        roots = connected_components(links)
+        if roots is None or not found.isEmpty():
+            roots = connected_components(links)
         # Members that all others have met are done, and so are bands whose members are in one group.
-        rest = waiting.select("node", "band").join(chosen.select("node", "band"), ["node", "band"], "left_anti")
-        rest = materialize(rest.join(roots, "node", "left").select("node", "band", F.coalesce("root", "node").alias("root")))
+        rest = waiting.select("node", "band", "size").join(chosen.select("node", "band"), ["node", "band"], "left_anti")
+        rest = materialize(rest.join(roots, "node", "left").select(
+            "node", "band", "size", F.coalesce("root", "node").alias("root")))
         mixed = rest.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("band")
         waiting = materialize(rest.join(mixed, "band", "left_semi"))
         if waiting.isEmpty():
