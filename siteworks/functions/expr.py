@@ -48,7 +48,8 @@ def _accented_letters() -> tuple[str, str]:
 def plain_text(c: Column) -> Column:
     """Lower case without accents; outer white space removed, inner runs of it made one space."""
     letters = F.regexp_replace(F.translate(F.lower(c), *_accented_letters()), r"\p{M}+", "")
-    return F.trim(F.regexp_replace(letters, rf"{WHITE}+", " "))
+    # The service's own trim keeps U+0085, which is white space in Unicode all the same.
+    return F.trim(F.regexp_replace(letters, rf"(?:{WHITE}|\x{{85}})+", " "))
 
 
 def newest_first(c: str | Column) -> Column:

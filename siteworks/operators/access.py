@@ -100,3 +100,29 @@ def policy_decisions(t: Tables, requests: DataFrame) -> DataFrame:
         .join(projects, "chantier_id", "left")
         .select("seq", decision.cast("int").alias("decision"))
     )
+
+
+def project_access_audit(t: Tables) -> DataFrame:
+    """For everyone involved in a project, whether the service would open its budget page to them.
+
+    People are involved as creator, as uploader of a document or as author of a
+    comment on a stage; none of this gives a right.
+    """
+    no, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+
+    def involved(rows: DataFrame, person: str, createur=F.lit(False), document=no, comment=no) -> DataFrame:
+        return rows.where(F.col(person).isNotNull()).select(
+            "chantier_id", F.col(person).alias("utilisateur_id"), createur.alias("createur"),
+            document.alias("nb_documents"), comment.alias("nb_commentaires"))
+
+    comments = distinct_by(t.commentaires, "id", "etape_id", "utilisateur_id").join(
+        t.etapes.select(F.col("id").alias("etape_id"), "chantier_id"), "etape_id")
+    people = (
+        involved(t.chantiers.withColumnRenamed("id", "chantier_id"), "createur_id", createur=F.lit(True))
+        .unionByName(involved(t.chantier_documents, "uploader_id", document=one))
+        .unionByName(involved(comments, "utilisateur_id", comment=one))
+        .groupBy("chantier_id", "utilisateur_id")
+        .agg(F.max("createur").alias("createur"), F.sum("nb_documents").alias("nb_documents"), F.sum("nb_commentaires").alias("nb_commentaires"))
+    )
+    asked = people.select(F.struct("*").alias("seq"), F.col("utilisateur_id").alias("user_id"), F.lit("chantier").alias("policy"), "chantier_id")
+    return policy_decisions(t, asked).select("seq.*", "decision")

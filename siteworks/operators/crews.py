@@ -64,3 +64,15 @@ def merge_contractors(t: Tables) -> ChangeSet:
     moved = t.etape_intervenants.join(kept.withColumnRenamed("id", "intervenant_id"), "intervenant_id", "left")
     links = moved.select("etape_id", F.coalesce("id_retenu", "intervenant_id").alias("intervenant_id")).distinct()
     return ChangeSet(result, {"intervenants": people, "etape_intervenants": links})
+
+
+def contractor_sheets(t: Tables) -> DataFrame:
+    """Each contractor's full record with the stages and projects they are assigned to, earliest first."""
+    projects = t.chantiers.select(F.col("id").alias("chantier_id"), F.col("nom").alias("chantier"))
+    stages = t.etapes.select(F.col("id").alias("etape_id"), "titre", "statut", "date_debut", "date_fin", "chantier_id")
+    work = t.etape_intervenants.distinct().join(stages, "etape_id").join(projects, "chantier_id", "left")
+    place = F.struct(F.col("date_debut").isNull().alias("undated"), "date_debut", "etape_id").alias("place")
+    stage = F.struct("etape_id", "titre", "statut", "date_debut", "date_fin", "chantier_id", "chantier").alias("stage")
+    lists = work.groupBy(F.col("intervenant_id").alias("id")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct(place, stage))), lambda s: s["stage"]).alias("affectations"))
+    return t.intervenants.join(lists, "id", "left").withColumn("affectations", F.coalesce("affectations", F.array()))

@@ -93,3 +93,19 @@ def state_before(df: DataFrame, key: str, order: str, cols: list[str], count: st
         *[F.coalesce(f"_loc_{c}", f"_in_{c}").alias(c) for c in cols],
         (F.coalesce("_loc_sum", F.lit(0)) + F.coalesce("_in_sum", F.lit(0))).alias(count),
     )
+
+
+def running_count_and_max(df: DataFrame, key: str, order: str, col: str, block: int = BLOCK) -> DataFrame:
+    """Add ``place`` (1 for the first row of its ``key``) and ``<col>_max``, the largest ``col`` so far.
+
+    Scanned in blocks like ``carry_forward``, so a hot key is not one task's work.
+    """
+    staged = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    inside = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = staged.groupBy(key, "_blk").agg(F.count("*").alias("_n"), F.max(col).alias("_m")).select(
+        key, "_blk", F.sum("_n").over(earlier).alias("_before"), F.max("_m").over(earlier).alias("_max_before"))
+    local = staged.select("*", F.count("*").over(inside).alias("_here"), F.max(col).over(inside).alias("_max_here"))
+    return local.join(carried, [key, "_blk"]).select(
+        *df.columns, (F.col("_here") + F.coalesce("_before", F.lit(0))).alias("place"),
+        F.greatest("_max_here", "_max_before").alias(f"{col}_max"))

@@ -17,8 +17,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteworks.operators import accounts, activity, crews, files, finance, ledger_checks, projects, search
+from siteworks.operators import accounts, activity, crews, files, finance, history, ledger_checks, projects, search
 from siteworks.operators.access import access_decisions as _access_decisions
+from siteworks.operators.access import project_access_audit as _project_access_audit
 from siteworks.operators.changes import ChangeSet
 from siteworks.session import checkpoint_root, materialize, run_folder, staging
 from siteworks.sources.tables import Tables, load_tables, read_snapshot, table_path, write_snapshot
@@ -102,6 +103,7 @@ list_projects = _read(projects.list_projects)
 stages_with_crew = _read(projects.stages_with_crew)
 list_contractors = _read(projects.list_contractors)
 crew_calendar = _read(crews.crew_calendar)
+contractor_sheets = _read(crews.contractor_sheets)
 merge_contractors = _change("merge_contractors", crews.merge_contractors)
 
 # Activity
@@ -136,6 +138,7 @@ masked_user_emails = _read(accounts.masked_user_emails)
 login_eligibility = _read(accounts.login_eligibility)
 match_accounts = _read(accounts.match_accounts)
 access_decisions = _read(_access_decisions)
+project_access_audit = _read(_project_access_audit)
 
 
 def parse_api_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -160,6 +163,22 @@ def standardise_ledgers(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot(spark, folder, "registre").unionByName(read_snapshot(spark, folder, "quarantaine"))
 
 
+def _stored(name: str, fn: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A report over decided requests, written as a table before what it staged is released."""
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        folder = run_folder(spark, name)
+        with staging(spark):
+            write_snapshot(fn(load_tables(spark, root)), folder, name)
+        return read_snapshot(spark, folder, name)
+
+    job.__doc__ = fn.__doc__
+    return job
+
+
+project_history = _stored("project_history", history.project_history)
+ledger_with_project_state = _stored("ledger_with_project_state", history.ledger_with_project_state)
+
+
 def repeated_ledger_posts(spark: SparkSession, root: str) -> DataFrame:
     """Expenses and revenues booked again because the same post came twice within a minute."""
     folder = run_folder(spark, "repeated_ledger_posts")

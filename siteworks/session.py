@@ -129,10 +129,11 @@ def staging(spark: SparkSession):
     finally:
         mine = paths[start:]
         del paths[start:]
-        _delete(spark, mine)
+        delete_folders(spark, mine)
 
 
-def _delete(spark: SparkSession, paths: list[str]) -> None:
+def delete_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders that the caller wrote in this run."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for p in paths:
