@@ -257,3 +257,10 @@ def stream_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
     from siteworks.streaming.ledger import run_ledger_ingest
 
     return run_ledger_ingest(spark, root, run_folder(spark, "stream_ledger_ingest"))
+
+
+def stream_notification_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's fifty newest notifications, kept current while notifications and read marks arrive."""
+    from siteworks.streaming.feed import run_notification_feed
+
+    return run_notification_feed(spark, root, run_folder(spark, "stream_notification_feed"))
