@@ -1,5 +1,6 @@
-"""The replay of the whole request log equals a plain Python run, one request after another."""
+"""The replay of the whole request log, and each job of one kind, equal a plain Python run of one request after another."""
 
+import copy
 import datetime as dt
 import json
 import random
@@ -10,6 +11,7 @@ from urllib.parse import parse_qsl
 import pytest
 
 from siteworks.model import SCHEMAS
+from siteworks.operators import admin, deletes, inserts, updates
 from siteworks.operators.replay import replay_request_log
 from siteworks.sources.tables import load_tables
 from tests.frames import T0, bundle
@@ -48,11 +50,13 @@ def unread(text, value):
 class Service:
     """The tracking service in memory: every handler changes the tables or returns a refusal."""
 
-    def __init__(self, tables):
+    def __init__(self, tables, actors=None):
         self.t = {name: {r["id"]: r for r in rows} if "id" in SCHEMAS[name].names else rows for name, rows in tables.items()}
         self.links = {(r["etape_id"], r["intervenant_id"]) for r in tables["etape_intervenants"]}
         self.top = {name: max(rows, default=0) for name, rows in self.t.items() if isinstance(rows, dict)}
         self.purge = []
+        # Who sends requests: the accounts as they change, or fixed ones.
+        self.actors = self.t["utilisateurs"] if actors is None else actors
 
     def run(self, req):
         path, method = req["path"], req["method"]
@@ -61,7 +65,7 @@ class Service:
         if route not in HANDLERS:
             return "refuse", "route", None
         if path != "/api/auth/register":
-            actor = self.t["utilisateurs"].get(req["actor_id"])
+            actor = self.actors.get(req["actor_id"])
             ledger = path.startswith(("/api/budget/depenses", "/api/budget/revenus", "/api/depenses"))
             if (actor is None or actor["statut"] != "actif"
                     or (path.startswith("/api/admin/") and actor["role"] != "admin")
@@ -379,10 +383,10 @@ def random_log(rng, n):
                "method": method, "path": path, "content_type": body and "application/json", "body": body}
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_requests_that_decide_each_other(spark, seed):
+def small_tables(spark, seed):
+    """Few rows and a made-up log over their ids."""
     log = list(random_log(random.Random(seed), 500))
-    tables = bundle(
+    return bundle(
         spark, api_requests=log + log[::7],
         utilisateurs=[{"id": i, "nom": "n", "prenom": "p", "email": f"u{i}@x.fr", "role": "admin", "statut": s}
                       for i, s in enumerate(["actif", "actif", "en_attente", "suspendu"], 1)],
@@ -395,10 +399,51 @@ def test_requests_that_decide_each_other(spark, seed):
         depenses=[{"id": i, "chantier_id": 1, "etape_id": 2} for i in (1, 1, 2)], revenus=[{"id": 1, "chantier_id": 2}],
         commentaires=[{"id": 1, "etape_id": 1, "utilisateur_id": 2, "contenu": "c"}],
         notifications=[{"id": i, "utilisateur_id": i} for i in (1, 2, 3)])
-    outcomes = {(r, m) for r, m, _ in check(tables).values()}
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_requests_that_decide_each_other(spark, seed):
+    outcomes = {(r, m) for r, m, _ in check(small_tables(spark, seed)).values()}
     assert {m for r, m in outcomes if r == "refuse"} >= {"acces", "introuvable", "reference", "route"}
 
 
+JOBS = {
+    inserts.insert_expenses: ["POST /api/budget/depenses", "POST /api/depenses"], inserts.insert_revenues: ["POST /api/budget/revenus"],
+    inserts.insert_projects: ["POST /api/chantiers"], inserts.insert_stages: ["POST /api/etapes"],
+    inserts.insert_contractors: ["POST /api/intervenants"], inserts.insert_comments: ["POST /api/commentaires"],
+    inserts.register_users: ["POST /api/auth/register"], inserts.ingest_photo_uploads: ["POST /api/photos"],
+    inserts.assign_contractors: ["POST /api/etapes/:id/intervenants/:id"],
+    updates.update_projects: ["PUT /api/chantiers/:id"], updates.update_stages: ["PUT /api/etapes/:id"],
+    updates.update_contractors: ["PUT /api/intervenants/:id"], updates.patch_expenses: ["PUT /api/budget/depenses/:id"],
+    deletes.delete_projects: ["DELETE /api/chantiers/:id"], deletes.delete_stages: ["DELETE /api/etapes/:id"],
+    deletes.delete_contractors: ["DELETE /api/intervenants/:id"], deletes.delete_photos: ["DELETE /api/photos/:id"],
+    deletes.unassign_contractors: ["DELETE /api/etapes/:id/intervenants/:id"], deletes.delete_comments: ["DELETE /api/commentaires/:id"],
+    deletes.delete_ledger_entries: ["DELETE /api/budget/depenses/:id", "DELETE /api/depenses/:id", "DELETE /api/budget/revenus/:id"],
+    deletes.delete_users: ["POST /api/admin/rejeter/:id", "DELETE /api/admin/utilisateurs/:id"],
+    admin.approve_users: ["POST /api/admin/approuver/:id"], admin.suspend_users: ["PUT /api/admin/suspendre/:id"],
+    admin.reactivate_users: ["PUT /api/admin/reactiver/:id"], admin.change_user_roles: ["PUT /api/admin/role/:id"],
+    admin.mark_notifications_read: ["PUT /api/notifications/:id/lu"], admin.mark_all_notifications_read: ["PUT /api/notifications/tous/lus"],
+}
+
+
+def test_jobs_of_one_kind_equal_the_service(spark):
+    """Each job applies its own kind of request only, and takes the senders' accounts as given."""
+    tables = small_tables(spark, 5)
+    rows = {name: [r.asDict() for r in tables.get(name).collect()] for name in SCHEMAS}
+    log = {r["seq"]: r for r in rows.pop("api_requests")}
+    for job, routes in JOBS.items():
+        own = copy.deepcopy(rows)
+        service = Service(own, actors={r["id"]: r for r in rows["utilisateurs"]})
+        want = {seq: service.run(r)[:2] for seq, r in sorted(log.items()) if r["method"] + " " + re.sub("[0-9]+", ":id", r["path"]) in routes}
+        changes = job(tables)
+        assert {r.seq: (r.resultat, r.motif) for r in changes.result.collect()} == want, job.__name__
+        for name, df in changes.tables.items():
+            if "id" in df.columns:
+                assert df.select("id").distinct().count() == len(service.t[name]), (job.__name__, name)
+            else:
+                assert {tuple(r) for r in df.collect()} == service.links, job.__name__
+
+
 def test_empty_log(spark):
     changes = replay_request_log(bundle(spark, chantiers=[{"id": 1, "nom": "n", "adresse": "a"}]))
     assert changes.result.isEmpty()
