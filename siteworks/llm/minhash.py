@@ -183,13 +183,21 @@ def _links(nodes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFr
         chosen = materialize(waiting.withColumn("_rank", rank).where(F.col("_rank") <= met).drop("_rank"))
         pivots = chosen.withColumnsRenamed({"node": "pivot", "root": "pivot_root", "size": "pivot_size"})
         shared = F.least(F.col("size.n") - F.col("size.alone"), F.col("pivot_size.n") - F.col("pivot_size.alone"))
-        pairs = waiting.join(pivots, "band").where(
-            (F.col("root") != F.col("pivot_root")) & may_link(shared, F.col("size.alone") + F.col("pivot_size.alone")))
+        apart = (F.col("root") != F.col("pivot_root")) & may_link(shared, F.col("size.alone") + F.col("pivot_size.alone"))
+        meeting = waiting
+        if met > FIRST:
+            # Two texts may share many bands, but meet in the lowest one only.
+            meeting = waiting.join(waiting.groupBy("node").agg(F.collect_set("band").alias("bands")), "node")
+            pivots = pivots.join(pivots.groupBy("pivot").agg(F.collect_set("band").alias("pivot_bands")), "pivot")
+            apart &= F.array_min(F.array_intersect("bands", "pivot_bands")) == F.col("band")
+        pairs = meeting.join(pivots, "band").where(apart)
         pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
         pairs = pairs.join(facts.toDF("a", "fa"), "a").join(facts.toDF("b", "fb"), "b")
         likely = materialize(pairs.where(
             likeness("fa.registers", "fb.registers", "fa.n", "fb.n") >= percent / 100 - SLACK).select("a", "b"))
-        checked = likely.join(texts.toDF("b", "tb"), "b").join(texts.toDF("a", "ta"), "a")
+        # Texts are first reduced to those asked for, so that no others are shuffled.
+        of_a, of_b = (texts.toDF(side, f"t{side}").join(likely.select(side).distinct(), side, "left_semi") for side in "ab")
+        checked = likely.join(of_b, "b").join(of_a, "a")
         found = materialize(checked.where(verify("ta", "tb")).select("a", "b"))
         links = found if links is None else links.unionByName(found)
         if roots is None or not found.isEmpty():
