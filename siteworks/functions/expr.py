@@ -52,6 +52,27 @@ def plain_text(c: Column) -> Column:
     return F.trim(F.regexp_replace(letters, rf"(?:{WHITE}|\x{{85}})+", " "))
 
 
+def one_space(c: Column) -> Column:
+    """Every run of Unicode white space made one space, and none left at the ends."""
+    return F.trim(F.regexp_replace(c, r"\p{IsWhite_Space}+", " "))
+
+
+@cache
+def _folded_letters() -> tuple[str, str]:
+    """Characters that differ from their simple case folding, and those foldings, in the same order."""
+    folds = {}
+    for char in map(chr, range(sys.maxunicode + 1)):
+        folded = next((f for f in (char.casefold(), char.lower()) if len(f) == 1), char)
+        if folded != char:
+            folds[char] = folded
+    return "".join(folds), "".join(folds.values())
+
+
+def fold_case(c: Column) -> Column:
+    """Simple Unicode case folding, character by character; accents stay."""
+    return F.translate(c, *_folded_letters())
+
+
 def newest_first(c: str | Column) -> Column:
     """Descending order with NULL first, as the tracking service's database sorts."""
     return F.col(c).desc_nulls_first() if isinstance(c, str) else c.desc_nulls_first()

@@ -33,12 +33,21 @@ def _form_pairs(body: Column) -> Column:
     return F.split(body, "&")
 
 
-def form_field(body: Column, name: str) -> Column:
-    """URL-decoded value of the first ``name=`` pair of a form body (NULL if absent)."""
+def _form_value(body: Column, name: str) -> Column:
+    """What stands behind the first ``name=`` of a form body (NULL if absent)."""
     prefix = f"{name}="
     hit = F.try_element_at(F.filter(_form_pairs(body), lambda p: p.startswith(prefix)), F.lit(1))
-    raw = F.substr(hit, F.lit(len(prefix) + 1))
-    return F.try_url_decode(raw)
+    return F.substr(hit, F.lit(len(prefix) + 1))
+
+
+def form_field(body: Column, name: str) -> Column:
+    """URL-decoded value of the first ``name=`` pair of a form body (NULL if absent)."""
+    return F.try_url_decode(_form_value(body, name))
+
+
+def form_text(body: Column, name: str) -> Column:
+    """Like ``form_field``, but a value that can't be URL-decoded is kept as sent."""
+    return F.coalesce(form_field(body, name), _form_value(body, name))
 
 
 def _form_ok(body: Column) -> Column:

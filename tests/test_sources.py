@@ -1,28 +1,65 @@
 """Record files, photo files, table snapshots and the JSON export."""
 
+import datetime as dt
+import itertools
 import json
 import os
 import tempfile
 from decimal import Decimal as D
+from urllib.parse import urlencode
 
 from siteworks.operators import finance, projects
+from siteworks.session import checkpoint_root
 from siteworks.sources.media import photo_content, photo_files
-from siteworks.sources.records import read_records
+from siteworks.sources.records import LEDGER_FIELDS, RECORD_FILE, load_ledger_files, typed_records
 from siteworks.sources.snapshots import budget_documents, create_table_snapshots
 from tests.frames import bundle, table
 
 
-def test_read_records_types_and_quarantine(spark):
+# Made-up values for the test, as text, with what each column holds then (an Exception: it does not fit).
+SENT = {
+    "chantier_id": [("7", 7), ("", None), ("7.0", 7), ("7.5", ValueError), ("x", ValueError), (None, None)],
+    "montant": [("12.5", D("12.50")), ("12,5", ValueError), ("", None), ("-3", D("-3.00")), ("1e3", D("1000.00"))],
+    "date": [("2026-02-28", dt.date(2026, 2, 28)), ("2026-02-30", ValueError), ("", None), ("28/02/2026", ValueError)],
+    "description": [("", ""), ("été & co = 50 %", "été & co = 50 %"), ("0", "0"), (None, None)],
+}
+
+
+def test_the_same_values_sent_as_json_or_form_give_the_same_row(spark):
+    records = [dict(zip(SENT, values)) for values in itertools.product(*SENT.values())]
+    want = [tuple(None if v is ValueError else v for _, v in r.values())
+            + (sorted(c for c, (_, v) in r.items() if v is ValueError),) for r in records]
+    bodies = [{c: sent for c, (sent, _) in r.items()} for r in records]
+    sent = {"json": [json.dumps(b) for b in bodies],
+            "form": [urlencode({c: v for c, v in b.items() if v is not None}) for b in bodies]}
+    for fmt, texts in sent.items():
+        rows = typed_records(spark.createDataFrame(list(enumerate(texts)), RECORD_FILE), fmt, LEDGER_FIELDS)
+        got = sorted(rows.select("seq", *SENT, "erreurs").collect())
+        assert [tuple(r)[1:] for r in got] == want
+
+
+def test_unreadable_json_records(spark):
+    # Made-up bodies for the test: numbers as such, a list as text, cut off, no object, text behind the object.
+    bodies = ['{"chantier_id": 2, "montant": 12.5, "extra": true, "etape_id": null}', '{"description": ["a"]}',
+              '{"chantier_id": 3', "[1]", '{"chantier_id": 3} x', '{"chantier_id": 3}}', '{"chantier_id": 3}]', "", None,
+              ' {"chantier_id":\n 4} ']
+    rows = typed_records(spark.createDataFrame(list(enumerate(bodies)), RECORD_FILE), "json", LEDGER_FIELDS)
+    got = sorted(rows.select("seq", "valide", "chantier_id", "montant", "description", "erreurs").collect())
+    assert [r.seq for r in got if r.valide] == [0, 1, 9]
+    assert got[0][2:] == (2, D("12.50"), None, []) and got[1][2:] == (None, None, None, ["description"])
+    assert all(r[2:] == (None, None, None, []) for r in got if not r.valide) and got[9].chantier_id == 4
+
+
+def test_load_ledger_files_sets_unreadable_records_apart(spark):
     folder = tempfile.mkdtemp(prefix="records-")
-    # Made-up records for the test: one good, one with a text amount, one truncated.
-    with open(os.path.join(folder, "a.jsonl"), "w") as fh:
-        fh.write('{"id": 1, "chantier_id": "2", "montant": 12.5, "extra": true}\n')
-        fh.write('{"id": 2, "chantier_id": 3, "montant": "abc"}\n')
-        fh.write('{"id": 3, "chantier_id": 3\n')
-    rows, bad = read_records(spark, "depenses", folder)
-    got = rows.collect()
-    assert len(got) == 1 and got[0].chantier_id == 2 and got[0].montant == D("12.50") and got[0].date is None
-    assert bad.count() == 2
+    # Made-up records for the test; one holds a line break and is cut off.
+    for fmt, lines in {"json": [(1, '{"montant": 5}'), (2, '{"montant":\n 5')], "form": [(3, "montant=6")], "none": []}.items():
+        spark.createDataFrame(lines, RECORD_FILE).write.json(f"{folder}/{fmt}")
+    got = {r.seq: (r.valide, r.montant) for r in load_ledger_files(spark, f"{folder}/json", f"{folder}/form").collect()}
+    assert got == {1: (True, 5), 2: (False, None), 3: (True, 6)}
+    apart = spark.read.parquet(f"{checkpoint_root(spark)}/siteworks/load_ledger_files/*/quarantaine.parquet").collect()
+    assert [tuple(r) for r in apart] == [(2, '{"montant":\n 5')]
+    assert load_ledger_files(spark, f"{folder}/none", f"{folder}/none").count() == 0
 
 
 def test_photo_content_reports_missing_files(spark):
