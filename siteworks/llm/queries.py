@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteworks.llm import language_id as languages
-from siteworks.llm import byte_bpe, fingerprints, license_scan, main_text, minhash, packing, phrases, quality_rules, sharding, simhash, spelling, toxicity
+from siteworks.llm import byte_bpe, license_scan, main_text, minhash, packing, phrases, quality_rules, sharding, simhash, toxicity
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 0
 TOXIC_FOLDS, TOXIC_HELD_OUT, TOXIC_SCORE = 4, 2, 0.3
@@ -102,14 +102,6 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc.doc_id", "slot", "shard"))
 
 
-def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document, of an edited copy, and how alike they are."""
-    docs = read(spark, folder, "documents")
-    return fingerprints.compare_with_edits(docs, fingerprints.rarity_table(docs)).withColumns({
-        "edited_sha256": F.lower(F.hex("edited_sha256")), "fingerprint": F.base64("fingerprint"),
-        "edited_fingerprint": F.base64("edited_fingerprint")})
-
-
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     found = license_scan.find_licenses()(F.col("text"))
@@ -133,11 +125,6 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
-def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Every repeated word of at least seven letters with the word it is a variant of."""
-    return spelling.spelling_forms(spelling.count_words(read(spark, folder, "documents")))
-
-
 def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near-duplicates by shared shingles, and whether it stands for the group."""
     groups = minhash.near_duplicates(read(spark, folder, "documents"))

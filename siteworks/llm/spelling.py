@@ -10,14 +10,13 @@ Two words one letter apart share their first half or their last half, so words
 are indexed in groups that share one of them. A group with very many words is cut
 into blocks, and every two blocks meet on their own.
 
-NULL texts have no words and a NULL id reads as empty text. Repeated rows count
-each time. An empty table gives an empty result.
+NULL texts have no words. Repeated rows count each time. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,7 +28,6 @@ from pyspark.sql import functions as F
 from siteworks.session import materialize
 
 MIN_LETTERS = 7
-TYPO_EVERY = 31
 # Different words a task counts before it hands them on.
 HELD = 1 << 18
 # Rows times letters that are indexed together, and words of one group in one block.
@@ -40,21 +38,12 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _RUN = re.compile("[A-Za-zÀ-ÿ]{%d,}" % MIN_LETTERS)
 
 
-def words_of(doc_id: int | None, text: str | None) -> Iterator[str]:
-    """Words of at least seven letters; one run in 31, picked by checksum, loses a letter."""
-    start = zlib.crc32(b"%s:" % (b"" if doc_id is None else str(doc_id).encode()))
-    for run in _RUN.findall(text or ""):
-        run = run.encode().translate(_LOWER)
-        picked = zlib.crc32(run, start)
-        word = run.decode()
-        if picked % TYPO_EVERY:
-            yield word
-        elif len(word) > MIN_LETTERS:
-            at = picked % len(word)
-            yield word[:at] + word[at + 1:]
+def words_of(text: str | None) -> list[str]:
+    """Words of at least seven letters; only A to Z are made lower case."""
+    return [run.encode().translate(_LOWER).decode() for run in _RUN.findall(text or "")]
 
 
-def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", at_least: int = 2) -> DataFrame:
+def count_words(docs: DataFrame, text_col: str = "text", at_least: int = 2) -> DataFrame:
     """(word, n) for every word that occurs ``at_least`` times over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -65,13 +54,13 @@ def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             return out
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                seen.update(words_of(doc_id.as_py(), text.as_py()))
+            for text in batch.column(0):
+                seen.update(words_of(text.as_py()))
                 if len(seen) > HELD:
                     yield rows()
         yield rows()
 
-    counted = docs.select(id_col, text_col).mapInArrow(count, "word string, n long")
+    counted = docs.select(text_col).mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
 
 

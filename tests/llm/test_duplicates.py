@@ -1,7 +1,6 @@
 """SimHash groups and document fingerprints."""
 
 import random
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -85,22 +84,10 @@ def test_fingerprints_do_not_depend_on_neighbouring_texts():
     assert fingerprints.likeness(base, edited) > 0.6 > 0.2 > fingerprints.likeness(base, other)
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_every_text_is_compared_with_the_next_in_order(spark, partitions):
-    rows = [(i * 3, t) for i, t in enumerate(_texts(60))] + [(500, None), (501, "é"), (None, "no id")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
-    found = {r.doc_id: r for r in fingerprints.compare_with_edits(docs, fingerprints.rarity_table(docs), rows=5).collect()}
-    order = sorted((r for r in rows if r[0] is not None), reverse=True) + [(None, "no id")]
-    assert len(found) == len(rows)
-    for (doc_id, text), (_, after) in zip(order, order[1:] + order[:1]):
-        text, after = text or "", after or ""
-        edited = text[:len(text) - len(text) // 2] + after[:len(text) // 2]
-        assert found[doc_id].edited_sha256 == sha256(edited.encode()).digest()
-        assert found[doc_id].n_chars == len(text) and 0 <= found[doc_id].near_next <= 1
-
-
-def test_fingerprints_of_one_text_and_of_none(spark):
+def test_likeness_and_rarity_of_one_text_and_of_none(spark):
     docs = spark.createDataFrame([(1, "alone")], "doc_id long, text string")
-    assert fingerprints.compare_with_edits(docs, fingerprints.rarity_table(docs)).first().near_next == 1
+    prints = fingerprints.fingerprint_column(fingerprints.rarity_table(docs))
+    one = docs.select(prints("text").alias("print")).first()["print"]
+    assert fingerprints.likeness(one, one) == 1
     none = docs.limit(0)
-    assert fingerprints.compare_with_edits(none, fingerprints.rarity_table(none)).count() == 0
+    assert none.select(fingerprints.fingerprint_column(fingerprints.rarity_table(none))("text")).count() == 0

@@ -2,7 +2,6 @@
 
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -48,18 +47,13 @@ def test_forms_equal_all_pairs(spark, monkeypatch, group_words, block_letters):
         w: (form.get(w), root(w), n, len(close[w]), counts.get(form.get(w))) for w, n in counts.items()}
 
 
-def test_words_lose_letters_by_checksum(spark):
+def test_words_are_counted_over_all_texts(spark):
     texts = ["Straßenbahn STRASSENBAHN, Éléphant; éléphants x1abcdefgh " * 9, "kurz", None, "", "a" * 40 + "Ā" + "b" * 7]
-    docs = [(i if i != 3 else None, t, "extra") for i, t in enumerate(texts * 20)]
     want = Counter()
-    for doc_id, text, _ in docs:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = re.sub("[A-Z]", lambda m: m.group().lower(), run)
-            h = zlib.crc32(f"{'' if doc_id is None else doc_id}:{run}".encode())
-            word = run if h % 31 else run[:h % len(run)] + run[h % len(run) + 1:]
-            want[word] += len(word) >= 7
-    found = spelling.count_words(spark.createDataFrame(docs, "doc_id long, text string, word string")).collect()
-    assert {r.word: r.n for r in found} == {w: n for w, n in want.items() if n >= 2}
+    for run in re.findall("[A-Za-zÀ-ÿ]{7,}", " ".join(t or "" for t in texts * 20)):
+        want[re.sub("[A-Z]", lambda m: m.group().lower(), run)] += 1
+    docs = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(texts * 20)], "doc_id long, text string, word string")
+    assert {r.word: r.n for r in spelling.count_words(docs).collect()} == want
 
 
 def test_no_documents(spark):
