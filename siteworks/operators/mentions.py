@@ -1,9 +1,10 @@
 """Names mentioned in free texts, all names searched for at once.
 
 A name occurs in a text as the same run of words and signs. Each name is filed under
-one pair of neighbouring words, the one that the fewest names share; a text can only
-hold the names filed under its own pairs. The texts that share a pair with a name are
-then searched for the whole name. No text meets a name it has nothing in common with.
+one pair of neighbouring words, the one that the fewest names share. Where a text has
+such a pair, it is cut out as long as the names filed there are, and the cut is looked
+up among the names. However many names share a pair, a place in a text is looked up
+once for each length they have, so no text is compared with one name after another.
 """
 
 from __future__ import annotations
@@ -11,34 +12,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteworks.functions.expr import fold_case, one_space
+from siteworks.functions.expr import fold_case_and_spaces
 from siteworks.session import materialize
 
 # What may not stand directly before or after a name: letters, combining marks and digits.
 WORD = r"\p{L}\p{M}\p{Nd}"
-# A whole word, or a single sign between words.
-PART = rf"[{WORD}]+|[^{WORD} ]"
+# A whole word, or a single sign between words, with one of the spaces before it.
+PART = rf" *?( ?(?:[{WORD}]+|[^{WORD} ]))"
 
 
-def _pairs(text: Column) -> Column:
-    """Hashes of each part of a text with the next one; the last part stands alone."""
-    parts = F.regexp_extract_all(text, F.lit(PART), 0)
-    return F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda part, following: F.xxhash64(part, following))
+def _parts(text: Column) -> Column:
+    """The parts of a text; joined, they give it back with white space and case made even."""
+    return F.regexp_extract_all(fold_case_and_spaces(text), F.lit(PART), 1)
 
 
-def _parts(text: Column) -> Column:
-    """Hashes of the single parts of a text."""
-    return F.transform(F.regexp_extract_all(text, F.lit(PART), 0), lambda part: F.xxhash64(part))
+def _keys(rows: DataFrame, *cols: str) -> DataFrame:
+    """A row for each of the ``parties`` of a row: its place ``ici``, and hashes of it with the next part and of it alone.
+
+    ``paire`` is NULL for the last part.
+    """
+    after = F.get("parties", F.col("ici") + 1)
+    return rows.select(*cols, "parties", F.posexplode("parties").alias("ici", "_part")).select(
+        *cols, "ici", F.when(after.isNotNull(), F.xxhash64(F.ltrim("_part"), after)).alias("paire"), F.xxhash64(F.ltrim("_part")).alias("seule"))
 
 
 def _filed(names: DataFrame) -> DataFrame:
-    """Each different name under the rarest of its pairs; a name of one part under that part."""
-    pairs = _pairs(F.col("cherche"))
-    own = F.when(F.size(pairs) > 1, F.slice(pairs, 1, F.size(pairs) - 1)).otherwise(pairs)
-    filed = names.select("cherche").distinct().select("cherche", F.explode(F.array_distinct(own)).alias("paire"))
+    """The pairs to look for, each with its place in the names filed under it and their lengths.
+
+    A name has the rarest of its pairs; a name of one part has that part.
+    """
+    own = F.when(F.col("taille") > 1, F.col("paire")).otherwise(F.col("seule"))
+    filed = _keys(names.select("cherche", "parties", F.size("parties").alias("taille")).distinct(), "cherche", "taille").select(
+        "cherche", "taille", F.col("ici").alias("place"), own.alias("paire")).where("paire is not null")
     shared = filed.groupBy("paire").agg(F.count(F.lit(1)).alias("noms"))
-    return filed.join(shared, "paire").groupBy("cherche").agg(F.min(F.struct("noms", "paire")).alias("rare")).select(
-        "cherche", F.col("rare.paire").alias("paire"))
+    rarest = filed.join(shared, "paire").groupBy("cherche", "taille").agg(F.min(F.struct("noms", "paire", "place")).alias("rare"))
+    return rarest.select("rare.paire", "rare.place", "taille").distinct()
 
 
 def name_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -48,16 +56,21 @@ def name_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     (entite, entite_id, nom). White space counts as one space and case is ignored;
     accents matter. A name inside a longer word or number is no mention. Blank and NULL
     names are never mentioned, NULL texts mention nothing, and namesakes each get a row.
-    The normalised texts are staged, so call this within ``staging``.
+    The parts of the texts are staged, so call this within ``staging``.
     """
-    texts = materialize(texts.select("origine", "origine_id", fold_case(one_space(F.col("texte"))).alias("texte")))
-    names = names.select("entite", "entite_id", fold_case(one_space(F.col("nom"))).alias("cherche")).where("cherche <> ''")
-    held = texts.select("origine", "origine_id", F.explode(
-        F.array_union(_pairs(F.col("texte")), _parts(F.col("texte")))).alias("paire"))
-    likely = held.join(_filed(names), "paire").select("origine", "origine_id", "cherche")
-    # Signs are escaped, so a name is searched for as it is written.
-    literal = F.regexp_replace("cherche", rf"([^{WORD}])", r"\\$1")
-    alone = F.concat(F.lit(f"(?<![{WORD}])"), literal, F.lit(f"(?![{WORD}])"))
-    found = likely.join(texts, ["origine", "origine_id"]).where(
-        F.contains(F.col("texte"), F.col("cherche")) & F.regexp_like("texte", alone))
-    return found.join(names, "cherche").select("origine", "origine_id", "entite", "entite_id")
+    texts = materialize(texts.select("origine", "origine_id", _parts(F.col("texte")).alias("parties")))
+    names = names.select("entite", "entite_id", _parts(F.col("nom")).alias("parties")).where(F.size("parties") > 0).withColumn(
+        "cherche", F.ltrim(F.array_join("parties", "")))
+    filed, places = _filed(names), _keys(texts, "origine", "origine_id")
+    held = places.select("origine", "origine_id", "ici", "paire").where("paire is not null")
+    if not names.where(F.size("parties") == 1).isEmpty():
+        held = held.unionByName(places.select("origine", "origine_id", "ici", F.col("seule").alias("paire")))
+    cuts = held.join(filed, "paire").select("origine", "origine_id", (F.col("ici") - F.col("place")).alias("debut"), "taille")
+    first, end = F.col("debut"), F.col("debut") + F.col("taille")
+    # A word that touches the cut makes it a part of something longer.
+    joined = (~F.startswith(F.get("parties", first), F.lit(" ")) & F.regexp_like(F.get("parties", first - 1), F.lit(rf"[{WORD}]$"))
+              ) | F.regexp_like(F.get("parties", end), F.lit(rf"^[{WORD}]"))
+    # The id comes first in the join, as rows sort faster by a number that differs than by a word that seldom does.
+    found = cuts.join(texts, ["origine_id", "origine"]).where((first >= 0) & ~F.coalesce(joined, F.lit(False))).select(
+        "origine", "origine_id", F.ltrim(F.array_join(F.slice("parties", first + 1, F.col("taille")), "")).alias("cherche"))
+    return found.distinct().join(names, "cherche").select("origine", "origine_id", "entite", "entite_id")

@@ -3,7 +3,7 @@
 import random
 import unicodedata
 
-from siteworks.operators.mentions import name_mentions
+from siteworks.operators.mentions import _filed, name_mentions
 from siteworks.session import staging
 
 
@@ -48,3 +48,11 @@ def test_any_texts_and_names(spark):
 
 def test_no_texts_or_names(spark):
     assert found(spark, [], ["a"])[0] == [] and found(spark, ["a"], [])[0] == []
+
+
+def test_names_that_share_their_words_are_looked_up_together(spark):
+    names = [(f"x{i} nord y{j}", [f"x{i}", " nord", f" y{j}"]) for i in range(12) for j in range(12)]
+    filed = _filed(spark.createDataFrame(names, "cherche string, parties array<string>"))
+    assert filed.count() <= 24
+    got, want = found(spark, ["voir x3  NORD y7", "x3 nord y77", "x1 nord y2 nord y3"], [name for name, _ in names])
+    assert got == want and len(got) == 2
