@@ -8,8 +8,9 @@ next 16 are the quotient, kept only as a run length, and what remains is stored
 full beside the counter. Filters of different text blocks merge as sorted lists.
 
 Words too rare to be in a counted phrase are left out first. Longer phrases are
-only counted where all their word pairs are common, which a bitmap of fixed size
-tells: it may let a rare phrase through, to be counted for nothing, but misses none.
+only counted where both phrases of one word less within them are common, which a
+bitmap of fixed size tells: it may let a rare phrase through, to be counted for
+nothing, but misses none.
 
 NULL and empty texts have no words, a NULL language counts as 'und', repeated rows
 count each time, and an empty table gives an empty result.
@@ -18,6 +19,7 @@ count each time, and an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -148,41 +150,41 @@ def from_filter(row: dict, part_bits: int) -> tuple[np.ndarray, np.ndarray, np.n
     return high, np.frombuffer(row["more"], "<u8"), np.frombuffer(row["counts"], "<i8")
 
 
-def _phrases(ids: np.ndarray, words: int, pairs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Packed phrases of ``words`` known words (``pairs``: bitmap that all their word pairs must be in)."""
+def _phrases(ids: np.ndarray, words: int, shorter: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Packed phrases of ``words`` known words (``shorter``: bitmap that both their phrases of one word less must be in)."""
     places = len(ids) - words + 1
     known = np.ones(max(places, 0), bool)
     if places <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    if pairs is None:
-        for i in range(words):
-            known &= ids[i:i + places] > 0
-    else:
-        bit = pair_bit(ids[:-1], ids[1:])
-        common = (pairs[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
-        common &= (ids[:-1] > 0) & (ids[1:] > 0)
-        for i in range(words - 1):
-            known &= common[i:i + places]
+    for i in range(words):
+        known &= ids[i:i + places] > 0
+    if shorter is not None:
+        bit = phrase_bit([ids[i:i + places + 1] for i in range(words - 1)])
+        common = (shorter[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+        known &= common[:-1] & common[1:]
     at = np.flatnonzero(known)
     packed = [ids[at + i] if i < words else np.zeros(len(at), np.uint64) for i in range(LONGEST)]
     return (packed[0] << np.uint64(32)) | packed[1], (packed[2] << np.uint64(32)) | packed[3]
 
 
-def pair_bit(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The bit of a word pair in the bitmap of common pairs."""
-    return _mix((first << np.uint64(32)) | second) >> np.uint64(64 - BITMAP_BITS)
+def phrase_bit(ids: list[np.ndarray]) -> np.ndarray:
+    """The bit of a phrase in the bitmap of common phrases, from the ids of its first, second and further words."""
+    mixed = _mix(ids[0])
+    for following in ids[1:]:
+        mixed = _mix(mixed ^ following)
+    return mixed >> np.uint64(64 - BITMAP_BITS)
 
 
-def _count(blocks: DataFrame, lengths: tuple[int, ...], places: int, at_least: int, pairs: np.ndarray | None = None) -> DataFrame:
-    """(ids array<long>, n) for all phrases of the given lengths that occur ``at_least`` times."""
+def _count(blocks: DataFrame, length: int, places: int, at_least: int, shorter: np.ndarray | None = None) -> DataFrame:
+    """(ids array<long>, n) for all phrases of ``length`` words that occur ``at_least`` times."""
     part_bits = max(0, (places // PART_PHRASES).bit_length())
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(0):
                 ids = np.frombuffer(data.as_py(), "<u4").astype(np.uint64)
-                high, low = (np.concatenate(side) for side in zip(*(_phrases(ids, n, pairs) for n in lengths)))
-                yield pa.RecordBatch.from_pylist(to_filter(*_summed(*permute(high, low)), part_bits), schema)
+                packed = permute(*_phrases(ids, length, shorter))
+                yield pa.RecordBatch.from_pylist(to_filter(*_summed(*packed), part_bits), schema)
 
     def merge(table: pa.Table) -> pa.Table:
         held = [from_filter(row, part_bits) for row in table.to_pylist()]
@@ -199,13 +201,14 @@ def _count(blocks: DataFrame, lengths: tuple[int, ...], places: int, at_least: i
     return filters.groupBy("part").applyInArrow(merge, "ids array<long>, n long")
 
 
-def _bitmap(pairs: DataFrame) -> np.ndarray:
-    """Bitmap of the given word pairs. It has 2^26 bits whatever the corpus."""
+def _bitmap(phrases: DataFrame, length: int) -> np.ndarray:
+    """Bitmap of the given phrases of ``length`` words. It has 2^26 bits whatever the corpus."""
     @F.arrow_udf("long")
-    def bit(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array(pair_bit(np.asarray(first).astype(np.uint64), np.asarray(second).astype(np.uint64)).astype(np.int64))
+    def bit(ids: pa.Array) -> pa.Array:
+        words = np.asarray(ids.flatten()).astype(np.uint64).reshape(-1, length)
+        return pa.array(phrase_bit(list(words.T)).astype(np.int64))
 
-    bits = pairs.select(bit(F.col("ids")[0], F.col("ids")[1]).alias("bit"))
+    bits = phrases.select(bit("ids").alias("bit"))
     words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))).alias("bits")).toPandas()
     out = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
@@ -243,10 +246,12 @@ def count_phrases(docs: DataFrame, at_least: int = 30, lang_col: str = "lang", t
 
     numbered = materialize(blocks.select("block", "word_ids").join(mapping, "block").select(renumber("word_ids", "at", "id").alias("ids")))
     places = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    pairs = materialize(_count(numbered, (2,), places, at_least))
-    longer = _count(numbered, tuple(range(3, LONGEST + 1)), places, at_least, _bitmap(pairs))
     single = words.select(F.array("id").alias("ids"), "n")
-    return materialize(single.unionByName(pairs).unionByName(longer)), words.select("id", "lang", "word"), totals
+    counted, shorter = [single], None
+    for length in range(2, LONGEST + 1):
+        counted.append(materialize(_count(numbered, length, places, at_least, shorter)))
+        shorter = _bitmap(counted[-1], length) if length < LONGEST else None
+    return materialize(reduce(DataFrame.unionByName, counted)), words.select("id", "lang", "word"), totals
 
 
 def _inner(longest: int) -> Column:

@@ -64,3 +64,13 @@ def test_filter_gives_back_its_counters():
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).isEmpty()
+
+
+def test_longer_phrases_are_counted_only_where_both_shorter_ones_are_common():
+    ids = np.array([1, 2, 3, 4, 0, 1, 2, 3, 5], np.uint64)
+    common = np.zeros(1 << (phrases.BITMAP_BITS - 6), np.uint64)
+    for triple in ([1, 2, 3], [2, 3, 4]):
+        bit = int(phrases.phrase_bit([np.array([i], np.uint64) for i in triple])[0])
+        common[bit >> 6] |= np.uint64(1 << (bit & 63))
+    high, low = phrases._phrases(ids, 4, common)
+    assert list(high) == [1 << 32 | 2] and list(low) == [3 << 32 | 4]
