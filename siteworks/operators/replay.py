@@ -3,18 +3,24 @@
 Each request is decided on the tables as the earlier ones left them: its actor's
 role and status, the rows it names, the emails in use and the next free ids all
 depend on which earlier requests were accepted. Rather than one request after
-another, all are decided at once, again and again:
+another, all are decided at once, and some of them again:
 
-1. Given the verdicts so far, every accepted request leaves dated events on the
-   keys it changes ("stage 12 is gone", "account 7 is suspended", "one more id
-   of the expenses is taken"), and every request asks for the state of a few keys.
-2. One blocked scan over events and questions in ``seq`` order answers them all.
-3. The answers give new verdicts. When a round changes none, they are final.
+1. Every request asks for the state of a few keys. The first verdicts take them
+   as the tables have them.
+2. Given the verdicts so far, every accepted request leaves dated events on the
+   keys it changes ("stage 12 is gone", "account 7 is suspended"). One blocked scan
+   over events and questions in ``seq`` order answers all questions anew.
+3. From then on, only requests that ask for a key whose events changed are decided
+   again, from the timelines of the keys they ask for. When there are none, or none
+   gets another verdict, all verdicts are final.
 
 A request depends on earlier ones only, so the first ``n`` requests are settled
 after ``n`` rounds at the latest and the result is the one of a sequential run;
 in practice rounds are as many as the longest chain of requests that decide each
 other. Rounds work on the log and on the rows it names, never on whole tables.
+
+A refused creation moves the ids of all later rows of its table. Rounds follow only
+the ids that some request names; all others are counted once, at the end.
 """
 
 from __future__ import annotations
@@ -30,7 +36,7 @@ from siteworks.operators import forms
 from siteworks.operators.access import decision_for
 from siteworks.operators.changes import APPLIED, NO_EFFECT, REFUSED, REQUEST_COLS, ChangeSet, first_failure, quarantine_of
 from siteworks.operators.forms import Form
-from siteworks.operators.sequence import last_per_key, state_before
+from siteworks.operators.sequence import last_per_key, running_count_and_max, state_before
 from siteworks.operators.updates import PATCHABLE, overwritten, patched
 from siteworks.session import materialize
 from siteworks.sources.requests import field, parse_requests
@@ -69,8 +75,7 @@ STATE = {
     "auteur": "bigint", "email": "string",
 }
 # What a round finds out about a request: its verdict, and what its target belongs to.
-FOUND = {"motif": "string", "resultat": "string", "id": "bigint", "etape": "bigint", "chantier": "bigint",
-         "auteur": "bigint", "email": "string"}
+FOUND = {"motif": "string", "resultat": "string", "etape": "bigint", "chantier": "bigint", "auteur": "bigint", "email": "string"}
 BEGINNING = -1
 
 
@@ -128,13 +133,16 @@ def _state(**known: Column) -> list[Column]:
     return [known.get(c, F.lit(None)).cast(dtype).alias(c) for c, dtype in STATE.items()]
 
 
-def _at_the_start(t: Tables, asked: DataFrame) -> DataFrame:
-    """The state of every key that the log names, as the tables have it before the first request."""
-    named = asked.select("ref_table", "ref_id").unionByName(
+def _named(asked: DataFrame) -> DataFrame:
+    """(ref_table, ref_id) of every row that a request names."""
+    return asked.select("ref_table", "ref_id").unionByName(
         asked.where(F.col("geste") == "affecte").select(F.lit("intervenants").alias("ref_table"), F.col("cible2").alias("ref_id"))
     ).unionByName(asked.select(F.lit("utilisateurs").alias("ref_table"), F.col("actor_id").alias("ref_id"))
                   ).where("ref_id is not null").distinct()
 
+
+def _at_the_start(t: Tables, asked: DataFrame, named: DataFrame) -> DataFrame:
+    """The state of every key that the log names, as the tables have it before the first request."""
     def wanted(table: str) -> DataFrame:
         ids = named.where(F.col("ref_table") == table).select(F.col("ref_id").alias("id"))
         return t.get(table).join(ids, "id", "left_semi")
@@ -160,11 +168,21 @@ def _at_the_start(t: Tables, asked: DataFrame) -> DataFrame:
         F.col("ref_id").alias("etape_id"), F.col("cible2").alias("intervenant_id")).distinct()
     facts.append(t.etape_intervenants.join(pairs, ["etape_id", "intervenant_id"], "left_semi").select(
         _key("lien", F.col("etape_id"), F.col("intervenant_id")).alias("cle"), *_state(vivant=alive)))
-    rows = reduce(DataFrame.unionByName, facts).distinct().withColumn("nb", F.lit(0).cast("bigint"))
-    for name in GROWING:
-        rows = rows.unionByName(t.get(name).agg(F.coalesce(F.max("id"), F.lit(0)).alias("nb")).select(
-            F.lit(f"ids:{name}").alias("cle"), *_state(), "nb"))
-    return rows
+    return reduce(DataFrame.unionByName, facts).withColumn("nb", F.lit(0).cast("bigint"))
+
+
+def _highest_ids(t: Tables) -> DataFrame:
+    """(table, plus_haut): the highest id of every table that requests add rows to, 0 for an empty one."""
+    return reduce(DataFrame.unionByName, [
+        t.get(name).agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("plus_haut")).select(F.lit(name).alias("table"), "plus_haut")
+        for name in GROWING])
+
+
+def _new_ids(reqs: DataFrame, highest: DataFrame) -> DataFrame:
+    """(seq, table, id) of every row that the accepted requests create."""
+    made = reqs.where((F.col("resultat") == APPLIED) & (F.col("geste") == CREATES)).select("seq", "table")
+    return running_count_and_max(made, "table", "seq", "seq").join(F.broadcast(highest), "table").select(
+        "seq", "table", (F.col("plus_haut") + F.col("place")).alias("id"))
 
 
 def _mentions(t: Tables, asked: DataFrame) -> DataFrame:
@@ -178,53 +196,73 @@ def _mentions(t: Tables, asked: DataFrame) -> DataFrame:
     )
 
 
-def _questions_and_events() -> Column:
-    """The keys each request asks about (``question`` says what for), and what each accepted one leaves behind."""
+def _questions(reqs: DataFrame) -> DataFrame:
+    """(seq, cle, question): the keys each request asks about, and what for; at most eight a request."""
+    c, did = F.col, lambda *g: F.col("geste").isin(*g)
+
+    def ask(question: str, key: Column, when: Column | None = None) -> Column:
+        asks = key.isNotNull() if when is None else when & key.isNotNull()
+        return F.when(asks, F.struct(key.alias("cle"), F.lit(question).alias("question")))
+
+    crew = did("affecte", "desaffecte")
+    return reqs.select("seq", F.explode(F.array_compact(F.array(
+        ask("acteur", _key("utilisateurs", c("actor_id"))),
+        ask("cible", _key(c("ref_table"), c("ref_id"))),
+        ask("cible2", _key("intervenants", c("cible2")), crew),
+        ask("lien", _key("lien", c("ref_id"), c("cible2")), crew),
+        ask("etape", _key("etapes", c("etape"))),
+        ask("chantier", _key("chantiers", c("chantier"))),
+        ask("email", _key("email", c("nouvel_email"))),
+        ask("mentions", _key("mentions", c("ref_id")), did("retire") & (c("table") == "utilisateurs")),
+    ))).alias("_q")).select("seq", "_q.*")
+
+
+def _events(reqs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """What each accepted request leaves behind on the keys it changes, but for the rows it creates."""
     c, did = F.col, lambda *g: F.col("geste").isin(*g)
     ok = c("resultat") == APPLIED
     new, gone = ok & did(CREATES), ok & did("retire")
-    account = c("table") == "utilisateurs"
+    account, project = c("table") == "utilisateurs", c("table") == "chantiers"
 
-    def row(when: Column, key: Column, asks: str | None = None, nb: int = 0, **known: Column) -> Column:
-        state = F.struct(key.alias("cle"), F.lit(asks).cast("string").alias("question"), *_state(**known),
-                         F.lit(nb).cast("bigint").alias("nb"))
+    def row(when: Column, key: Column, nb: int = 0, **known: Column) -> Column:
+        state = F.struct(key.alias("cle"), *_state(**known), F.lit(nb).cast("bigint").alias("nb"))
         return F.when(when & key.isNotNull(), state)
 
     link = _key("lien", c("ref_id"), c("cible2"))
-    made = _key(c("table"), c("id"))
-    in_project = c("table").isin("etapes", "depenses", "revenus")
-    return F.array_compact(F.array(
-        row(F.lit(True), _key("utilisateurs", c("actor_id")), "acteur"),
-        row(F.lit(True), _key(c("ref_table"), c("ref_id")), "cible"),
-        row(did("affecte", "desaffecte"), _key("intervenants", c("cible2")), "cible2"),
-        row(did("affecte", "desaffecte"), link, "lien"),
-        row(F.lit(True), _key("etapes", c("etape")), "etape"),
-        row(F.lit(True), _key("chantiers", c("chantier")), "chantier"),
-        row(F.lit(True), _key("email", c("nouvel_email")), "email"),
-        row(did("retire") & account, _key("mentions", c("ref_id")), "mentions"),
-        row(did(CREATES), _key("ids", c("table")), "ids"),
-        row(new, _key("ids", c("table")), nb=1),
-        row(new, made, vivant=F.lit(True),
-            chantier=F.when(in_project, c("ref_id")).otherwise(c("chantier")),
-            etape=F.when(c("table").isin("photos", "commentaires"), c("ref_id")),
-            auteur=F.when(c("table").isin("chantiers", "commentaires"), c("actor_id")),
-            statut=F.when(account, F.lit("en_attente")), role=F.when(account, c("nouveau_role")),
-            email=c("nouvel_email")),
+    left = reqs.where(c("resultat") != REFUSED).select("seq", F.explode(F.array_compact(F.array(
         row(new, _key("email", c("nouvel_email")), vivant=F.lit(True)),
-        row(new & (c("table") == "chantiers"), _key("mentions", c("actor_id")), nb=1),
+        row(new & project, _key("mentions", c("actor_id")), nb=1),
         row(gone, _key(c("ref_table"), c("ref_id")), vivant=F.lit(False)),
         row(gone & account, _key("email", c("email")), vivant=F.lit(False)),
-        row(gone & (c("table") == "chantiers"), _key("mentions", c("auteur")), nb=-1),
+        row(gone & project, _key("mentions", c("auteur")), nb=-1),
         row(ok & did(*STATUS_AFTER), _key("utilisateurs", c("ref_id")),
             statut=F.coalesce(*[F.when(did(g), F.lit(s)) for g, s in STATUS_AFTER.items()])),
         row(ok & did("role"), _key("utilisateurs", c("ref_id")), role=c("nouveau_role")),
-        row((c("resultat") != REFUSED) & did("affecte"), link, vivant=F.lit(True)),
-        row((c("resultat") != REFUSED) & did("desaffecte"), link, vivant=F.lit(False)),
-    ))
-
-
-def _with_verdict(reqs: DataFrame) -> DataFrame:
-    """Requests with a new verdict from the answers to their questions, and whether it changed."""
+        row(did("affecte"), link, vivant=F.lit(True)),
+        row(did("desaffecte"), link, vivant=F.lit(False)),
+    ))).alias("_e")).select("seq", "_e.*")
+    freed = reqs.where(gone & project).select("seq", c("ref_id").alias("chantier_id")).join(mentions, "chantier_id").select(
+        "seq", _key("mentions", c("compte")).alias("cle"), *_state(), (-c("nb")).alias("nb"))
+    return left.unionByName(freed)
+
+
+def _births(reqs: DataFrame, highest: DataFrame, called: DataFrame) -> DataFrame:
+    """The events of created rows, for those whose ids (``called``) the log names."""
+    c = F.col
+    account, in_project = c("table") == "utilisateurs", c("table").isin("etapes", "depenses", "revenus")
+    ids = _new_ids(reqs, highest).join(called, ["table", "id"]).select("seq", "id")
+    return reqs.join(ids, "seq").select("seq", _key(c("table"), c("id")).alias("cle"), *_state(
+        vivant=F.lit(True), chantier=F.when(in_project, c("ref_id")).otherwise(c("chantier")),
+        etape=F.when(c("table").isin("photos", "commentaires"), c("ref_id")),
+        auteur=F.when(c("table").isin("chantiers", "commentaires"), c("actor_id")),
+        statut=F.when(account, F.lit("en_attente")), role=F.when(account, c("nouveau_role")), email=c("nouvel_email"),
+    ), F.lit(0).cast("bigint").alias("nb"))
+
+
+def _with_verdict(reqs: DataFrame, answers: DataFrame) -> DataFrame:
+    """Requests with a new verdict from the answers to their questions; ``_old`` is what was found before."""
+    reqs = reqs.join(answers.groupBy("seq").agg(
+        F.map_from_entries(F.collect_list(F.struct("question", F.struct(*STATE, "nb")))).alias("reponses")), "seq", "left")
     c, did = F.col, lambda *g: F.col("geste").isin(*g)
 
     def of(question: str, what: str) -> Column:
@@ -260,38 +298,64 @@ def _with_verdict(reqs: DataFrame) -> DataFrame:
     found = {
         "motif": c("_motif"),
         "resultat": F.when(c("_motif").isNotNull(), F.lit(REFUSED)).when(c("_idle"), F.lit(NO_EFFECT)).otherwise(F.lit(APPLIED)),
-        "id": F.when(c("_motif").isNull() & did(CREATES), of("ids", "nb") + 1),
     }
     found |= {what: of("cible", what) for what in FOUND if what not in found}
-    changed = reduce(Column.__or__, [~c(name).eqNullSafe(value) for name, value in found.items()])
     kept = [name for name in reqs.columns if name not in FOUND and not name.startswith("_") and name != "reponses"]
-    return reqs.select(*kept, *[value.alias(name) for name, value in found.items()], changed.alias("_changed"))
+    return reqs.select(*kept, *[value.alias(name) for name, value in found.items()], F.struct(*FOUND).alias("_old"))
 
 
 def _decide(t: Tables, asked: DataFrame) -> DataFrame:
-    """Final verdict of every request, by rounds to a fixed point."""
-    start = materialize(_at_the_start(t, asked).select(
-        F.lit(BEGINNING).cast("bigint").alias("seq"), "cle", F.lit(None).cast("string").alias("question"), *STATE, "nb"))
+    """Final verdict of every request, and the ids of created rows, by rounds to a fixed point."""
+    named, highest = materialize(_named(asked)), materialize(_highest_ids(t))
     mentions = materialize(_mentions(t, asked))
-    start = start.unionByName(mentions.groupBy("compte").agg(F.sum("nb").alias("nb")).select(
-        F.lit(BEGINNING).cast("bigint").alias("seq"), _key("mentions", F.col("compte")).alias("cle"),
-        F.lit(None).cast("string").alias("question"), *_state(), "nb"))
+    start = _at_the_start(t, asked, named).unionByName(mentions.select(
+        _key("mentions", F.col("compte")).alias("cle"), *_state(), "nb"))
+    start = materialize(start.groupBy("cle").agg(*[F.max(name).alias(name) for name in STATE], F.sum("nb").alias("nb")))
+    called = materialize(named.withColumnsRenamed({"ref_table": "table", "ref_id": "id"}).join(F.broadcast(highest), "table")
+                         .where("id > plus_haut").select("table", "id"))
+
     reqs = asked.select("*", *[F.lit(None).cast(dtype).alias(c) for c, dtype in FOUND.items()])
-    entries = F.explode(_questions_and_events()).alias("_entry")
+    answers = _questions(reqs).join(start, "cle", "left").withColumn("nb", F.coalesce("nb", F.lit(0)))
+    first = materialize(_with_verdict(reqs, answers).drop("_old"))
+
+    def answered(questions: DataFrame, events: DataFrame) -> DataFrame:
+        timeline = start.withColumn("seq", F.lit(BEGINNING).cast("bigint")).unionByName(events)
+        if redo is not None:
+            timeline = timeline.join(questions.select("cle").distinct(), "cle", "left_semi")
+        timeline = timeline.unionByName(questions, allowMissingColumns=True)
+        # The events of a few keys are picked out of all of them once.
+        timeline = timeline if redo is None else materialize(timeline)
+        return state_before(timeline, "cle", "seq", list(STATE), "nb").where(F.col("question").isNotNull())
+
+    # ``again`` has the requests whose verdict is not the first one, as they are now.
+    reqs, again, redo = first, first.limit(0), None
+    first_events = materialize(_events(first, mentions))
+    births = materialize(_births(reqs, highest, called))
     while True:
-        freed = reqs.where((F.col("resultat") == APPLIED) & (F.col("geste") == "retire") & (F.col("table") == "chantiers")).select(
-            "seq", F.col("ref_id").alias("chantier_id")).join(mentions, "chantier_id").select(
-            "seq", _key("mentions", F.col("compte")).alias("cle"), F.lit(None).cast("string").alias("question"),
-            *_state(), (-F.col("nb")).alias("nb"))
-        timeline = start.unionByName(reqs.select("seq", entries).select("seq", "_entry.*")).unionByName(freed)
-        answers = state_before(timeline, "cle", "seq", list(STATE), "nb").where(F.col("question").isNotNull())
-        # At most nine questions a request.
-        answers = answers.groupBy("seq").agg(
-            F.map_from_entries(F.collect_list(F.struct("question", F.struct(*STATE, "nb")))).alias("reponses"))
-        reqs = materialize(_with_verdict(reqs.join(answers, "seq", "left")))
-        if reqs.where("_changed").isEmpty():
-            return reqs.drop("_changed")
-        reqs = reqs.drop("_changed")
+        asking = reqs if redo is None else materialize(reqs.join(redo, "seq", "left_semi"))
+        events = first_events.join(again.select("seq"), "seq", "left_anti").unionByName(_events(again, mentions)).unionByName(births)
+        decided = _with_verdict(asking, answered(_questions(asking), events))
+        changed = materialize(decided.where(~F.struct(*FOUND).eqNullSafe(F.col("_old"))))
+        if changed.isEmpty():
+            break
+        again = materialize(again.join(changed, "seq", "left_anti").unionByName(changed.drop("_old")))
+        reqs = first.join(again.select("seq"), "seq", "left_anti").unionByName(again)
+        born = births
+        if not changed.where(F.col("geste") == CREATES).isEmpty():
+            births = materialize(_births(reqs, highest, called))
+        # Keys whose events differ from those before, from the first difference on.
+        before = changed.select(*[c for c in changed.columns if c not in FOUND and c != "_old"], "_old.*")
+        now, then = _events(changed, mentions).unionByName(births), _events(before, mentions).unionByName(born)
+        moved = materialize(
+            now.withColumn("_n", F.lit(1)).unionByName(then.withColumn("_n", F.lit(-1)))
+            .groupBy("seq", "cle", *STATE, "nb").agg(F.sum("_n").alias("_n")).where("_n <> 0")
+            .groupBy("cle").agg(F.min("seq").alias("_from")))
+        elsewhere = ~F.struct("etape", "chantier").eqNullSafe(F.struct("_old.etape", "_old.chantier"))
+        redo = materialize(_questions(reqs).join(moved, "cle").where(F.col("seq") > F.col("_from")).select("seq")
+                           .unionByName(changed.where(elsewhere).select("seq")).distinct())
+        if redo.isEmpty():
+            break
+    return reqs.join(_new_ids(reqs, highest).select("seq", "id"), "seq", "left")
 
 
 def replay_request_log(t: Tables) -> ChangeSet:

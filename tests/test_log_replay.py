@@ -11,8 +11,9 @@ from urllib.parse import parse_qsl
 import pytest
 
 from siteworks.model import SCHEMAS
-from siteworks.operators import admin, deletes, inserts, updates
+from siteworks.operators import admin, deletes, inserts, replay, updates
 from siteworks.operators.replay import replay_request_log
+from siteworks.operators.sequence import state_before
 from siteworks.sources.tables import load_tables
 from tests.frames import T0, bundle
 
@@ -444,6 +445,28 @@ def test_jobs_of_one_kind_equal_the_service(spark):
                 assert {tuple(r) for r in df.collect()} == service.links, job.__name__
 
 
+def test_only_requests_whose_keys_changed_are_decided_again(spark, monkeypatch):
+    """The second suspension is refused, which the last request depends on; the comments depend on neither."""
+    asking = []
+
+    def counted(df, *args):
+        asking.append(df.where("question is not null").select("seq").distinct().count())
+        return state_before(df, *args)
+
+    monkeypatch.setattr(replay, "state_before", counted)
+    sent = [(1, "PUT", "/api/admin/suspendre/2", None), (2, "PUT", "/api/admin/suspendre/3", None),
+            *[(1, "POST", "/api/commentaires", '{"etape_id": 1, "contenu": "c"}')] * 30,
+            (3, "POST", "/api/chantiers", '{"nom": "n", "adresse": "a"}')]
+    want = check(bundle(
+        spark, etapes=[{"id": 1, "chantier_id": 1, "titre": "t"}], chantiers=[{"id": 1, "nom": "n", "adresse": "a"}],
+        utilisateurs=[{"id": i, "nom": "n", "prenom": "p", "email": f"u{i}@x.fr", "role": "admin", "statut": "actif"} for i in (1, 2, 3)],
+        api_requests=[{"seq": seq, "received_at": T0, "actor_id": actor, "method": method, "path": path,
+                       "content_type": body and "application/json", "body": body}
+                      for seq, (actor, method, path, body) in enumerate(sent, 1)]))
+    assert [want[seq][0] for seq in (1, 2, 33)] == ["applique", "refuse", "applique"]
+    assert asking == [33, 1]
+
+
 def test_empty_log(spark):
     changes = replay_request_log(bundle(spark, chantiers=[{"id": 1, "nom": "n", "adresse": "a"}]))
     assert changes.result.isEmpty()
