@@ -7,11 +7,13 @@ short texts fill all buckets too. Bands of six bytes find candidates. Their equa
 bytes, less those expected to agree by chance, estimate how alike they are, and
 the likely ones are verified on their full shingle sets.
 
-Texts with equal shingle sets are compared once. Candidates that share a band are
-not paired with each other: all meet one of them first, and only those that are not
-yet in one group meet further ones. Two texts do not meet if the shingles that no
-other candidate has already part them too far. A large group of near copies thus costs one
-comparison for each member, and no candidate between different groups is left out.
+Texts with equal shingle sets are compared once. Candidates do not meet all others
+of their band. Each puts its shingles in one common order, those that fewest
+candidates have first. Two texts alike enough must share one of their first
+shingles, and its places in both bound how much they can share at all. Under each
+such shingle all meet one member first, and only those that are not yet in one group
+and may still link meet further ones. A large group of near copies thus costs a few
+comparisons for each member, and no candidate between different groups is left out.
 
 NULL texts and texts without words have no shingles and link to nothing. Texts
 with fewer words than a shingle are one shingle. Rows that repeat an id each belong
@@ -37,8 +39,10 @@ BAND = 6
 ZEROS, MANTISSA = 15, 4
 # How far an estimate may lie below the threshold; six standard deviations.
 SLACK = 0.15
-# Members of a band that the others meet in the first round, and how much more in each next one.
-FIRST, GROWTH = 1, 16
+# Members under a shingle that the others meet in the first round, and how much more in each next one.
+FIRST, GROWTH = 1, 64
+# Bits of the map that drops most rows without a match before a join, and bits in one row of it.
+MAP_BITS, ROW_BITS = 1 << 26, 1 << 15
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BORROW = np.array([np.random.default_rng(bucket).permutation(BUCKETS) for bucket in range(BUCKETS)])
@@ -136,79 +140,83 @@ def _hashes(size: int):
     return hashes
 
 
-def _verified(size: int, percent: int):
-    @F.arrow_udf("boolean")
-    def check(a: pa.Array, b: pa.Array) -> pa.Array:
-        known, out, last, left = _Words(), [], None, None
-        for x, y in zip(a, b):
-            x = x.as_py()
-            if left is None or x != last:
-                last, left = x, shingles(x, size, known)
-            right = shingles(y.as_py(), size, known)
-            common = len(np.intersect1d(left, right, assume_unique=True))
-            out.append(100 * common >= percent * (len(left) + len(right) - common))
-        return pa.array(out, pa.bool_())
+def _narrowed(rows: DataFrame, keys: DataFrame, *cols: str) -> DataFrame:
+    """``rows`` without most of those whose ``cols`` are not in ``keys``, so that a join need not shuffle them."""
+    place = F.pmod(F.xxhash64(*cols), F.lit(MAP_BITS))
+    bit = place % ROW_BITS
+    bits = keys.groupBy(F.floor(place / ROW_BITS).alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bits), (F.floor(place / ROW_BITS) == F.col("_part")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+                     ).select(*rows.columns)
 
-    return check
+
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """Nodes that share a band with another."""
+    bands = nodes.select("node", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(BUCKETS // BAND - 1)),
+        lambda i: F.xxhash64(i, F.substr("registers", i * BAND + 1, F.lit(BAND))))).alias("band"))
+    shared = materialize(bands.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band"))
+    found = materialize(_narrowed(bands, shared, "band").join(shared, "band", "left_semi").select("node").distinct())
+    return materialize(_narrowed(nodes, found, "node").join(found, "node", "left_semi"))
+
+
+def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, node, n, place) for the shingles of which linked sets share at least one, rarest first."""
+    held = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = held.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle")) - 1
+    return (held.withColumn("place", place).where((F.col("holders") > 1) & (F.col("place") * 100 <= F.col("n") * (100 - percent)))
+            .select("shingle", "node", "n", "place"))
 
 
 def _links(nodes: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, root) for every node that links to another; ``rows`` has the text of each (doc_id, text_hash)."""
-    bands = F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(BUCKETS // BAND - 1)),
-        lambda i: F.xxhash64(i, F.substr("registers", i * BAND + 1, F.lit(BAND)))))
-    keyed = materialize(nodes.select("node", bands.alias("band"), F.col("node").alias("root")))
-    shared = keyed.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band")
-    waiting = materialize(keyed.join(shared, "band", "left_semi"))
-    # Only candidates' texts are read again, and written once for all rounds.
-    candidates = materialize(nodes.select("node", "doc_id", "text_hash").join(waiting.select("node").distinct(), "node", "left_semi"))
-    texts = materialize(rows.join(candidates, ["doc_id", "text_hash"]).select("node", "text").dropDuplicates(["node"]))
-    alone = (texts.select("node", F.explode(_hashes(size)("text")).alias("shingle")).groupBy("shingle")
-             .agg(F.count("*").alias("_n"), F.min("node").alias("node")).where("_n = 1")
-             .groupBy("node").agg(F.count("*").alias("alone")))
-    facts = materialize(nodes.join(candidates.select("node"), "node", "left_semi").join(alone, "node", "left")
-                        .select("node", "n", F.coalesce("alone", F.lit(0)).alias("alone"), "registers"))
-
-    def may_link(common: Column, differing: Column) -> Column:
-        return common * 100 >= (common + differing) * percent
-
-    sized = facts.select("node", F.struct("n", "alone").alias("size")).where(may_link(F.col("n") - F.col("alone"), F.col("alone")))
-    waiting = materialize(waiting.join(sized, "node"))
-    facts = facts.select("node", F.struct("n", "registers").alias("facts"))
-    likeness, verify = _likeness(), _verified(size, percent)
-    # Members with the fewest shingles of their own come first, as most others may link to them.
-    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.col("size.alone") / F.col("size.n"), F.xxhash64("node"), "node"))
+    def may_link(common: Column, both: Column) -> Column:
+        return common * 100 >= (both - common) * percent
+
+    # A set links to a different one only if it may have one shingle less.
+    candidates = _candidates(nodes.where(may_link(F.col("n"), 2 * F.col("n") + 1)))
+    wanted = candidates.select("doc_id", "text_hash", "node")
+    texts = (_narrowed(rows, wanted, "doc_id", "text_hash").join(wanted, ["doc_id", "text_hash"])
+             .dropDuplicates(["doc_id", "text_hash"]))
+    sets = materialize(texts.select("node", _hashes(size)("text").alias("shingles")))
+    facts = candidates.select("node", F.struct("n", "registers").alias("facts"))
+    waiting = materialize(_first_shingles(sets, percent).withColumn("root", F.col("node")).withColumn("main", F.lit(None).cast("long")))
+    likeness = _likeness()
+    # Members with the fewest rarer shingles come first, as most others may link to them.
+    rank = F.row_number().over(Window.partitionBy("shingle").orderBy(F.col("place") / F.col("n"), F.xxhash64("node"), "node"))
     links, roots, met = None, None, FIRST
     while True:
-        chosen = materialize(waiting.withColumn("_rank", rank).where(F.col("_rank") <= met).drop("_rank"))
-        pivots = chosen.withColumnsRenamed({"node": "pivot", "root": "pivot_root", "size": "pivot_size"})
-        shared = F.least(F.col("size.n") - F.col("size.alone"), F.col("pivot_size.n") - F.col("pivot_size.alone"))
-        apart = (F.col("root") != F.col("pivot_root")) & may_link(shared, F.col("size.alone") + F.col("pivot_size.alone"))
-        meeting = waiting
-        if met > FIRST:
-            # Two texts may share many bands, but meet in the lowest one only.
-            meeting = waiting.join(waiting.groupBy("node").agg(F.collect_set("band").alias("bands")), "node")
-            pivots = pivots.join(pivots.groupBy("pivot").agg(F.collect_set("band").alias("pivot_bands")), "pivot")
-            apart &= F.array_min(F.array_intersect("bands", "pivot_bands")) == F.col("band")
-        pairs = meeting.join(pivots, "band").where(apart)
-        pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        pairs = pairs.join(facts.toDF("a", "fa"), "a").join(facts.toDF("b", "fb"), "b")
-        likely = materialize(pairs.where(
+        # Members of a shingle's largest group need not be met: the others meet them.
+        chosen = materialize(waiting.where("main is null or root <> main").withColumn("_rank", rank)
+                             .where(F.col("_rank") <= met).select("shingle", "node", "n", "place", "root"))
+        pivots = chosen.toDF("shingle", "pivot", "pivot_n", "pivot_place", "pivot_root")
+        common = F.least(F.col("n") - F.col("place"), F.col("pivot_n") - F.col("pivot_place"))
+        pairs = waiting.join(pivots, "shingle").where(
+            (F.col("root") != F.col("pivot_root")) & may_link(common, F.col("n") + F.col("pivot_n")))
+        pairs = materialize(pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
+        compared = pairs
+        for side in "ab":
+            compared = compared.join(_narrowed(facts.toDF(side, f"f{side}"), pairs, side), side)
+        likely = materialize(compared.where(
             likeness("fa.registers", "fb.registers", "fa.n", "fb.n") >= percent / 100 - SLACK).select("a", "b"))
-        # Texts are first reduced to those asked for, so that no others are shuffled.
-        of_a, of_b = (texts.toDF(side, f"t{side}").join(likely.select(side).distinct(), side, "left_semi") for side in "ab")
-        checked = likely.join(of_b, "b").join(of_a, "a")
-        found = materialize(checked.where(verify("ta", "tb")).select("a", "b"))
+        checked = likely
+        for side in "ab":
+            checked = checked.join(_narrowed(sets.toDF(side, f"s{side}"), likely, side), side)
+        found = materialize(checked.where(may_link(F.size(F.array_intersect("sa", "sb")), F.size("sa") + F.size("sb"))).select("a", "b"))
         links = found if links is None else links.unionByName(found)
         if roots is None or not found.isEmpty():
             roots = connected_components(links)
-        # Members that all others have met are done, and so are bands whose members are in one group.
-        rest = waiting.select("node", "band", "size").join(chosen.select("node", "band"), ["node", "band"], "left_anti")
-        rest = materialize(rest.join(roots, "node", "left").select(
-            "node", "band", "size", F.coalesce("root", "node").alias("root")))
-        mixed = rest.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("band")
-        waiting = materialize(rest.join(mixed, "band", "left_semi"))
-        if waiting.isEmpty():
+        # Members that all others have met are done, and so are shingles whose members are in one group.
+        rest = waiting.drop("root", "main").join(chosen.select("node", "shingle"), ["node", "shingle"], "left_anti")
+        rest = materialize(rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        mixed = (rest.groupBy("shingle", "root").agg(F.count("*").alias("_n"), F.min("n").alias("least"))
+                 .groupBy("shingle").agg(F.count("*").alias("_groups"), F.max_by("root", F.struct("_n", "root")).alias("main"),
+                                         F.min("least").alias("least")).where("_groups > 1").drop("_groups"))
+        # The best match for a set has just the shingles that both may share, or is the smallest one left.
+        common = F.col("n") - F.col("place")
+        waiting = materialize(rest.join(mixed, "shingle").where(may_link(common, F.col("n") + F.greatest("least", common))).drop("least"))
+        if waiting.where("root <> main").isEmpty():
             return roots
         met *= GROWTH
 

@@ -51,6 +51,29 @@ def test_groups_equal_all_pairs(spark):
     assert len(found) == len(docs)
 
 
+def test_texts_that_differ_in_a_few_words_are_not_all_compared(spark, monkeypatch):
+    # Made-up texts of 184 words. Four words vary, each value is in three texts, and no two texts share two of them.
+    texts = []
+    for u in range(53):
+        for v in range(3):
+            words = [f"w{i}" for i in range(184)]
+            for k in range(4):
+                words[20 + 40 * k] = f"new{k}_{(u + k * v) % 53}"
+            texts.append(" ".join(words))
+    compared, write = [], minhash.materialize
+
+    def counted(frame):
+        written = write(frame)
+        if written.columns == ["a", "b"]:
+            compared.append(written.count())
+        return written
+
+    monkeypatch.setattr(minhash, "materialize", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.component_id == r.doc_id for r in minhash.near_duplicates(docs).collect())
+    assert compared and max(compared) < 5 * len(texts)
+
+
 def test_estimate_is_right_on_average():
     draw = np.random.default_rng(1)
     for size, alike in ((20, 0.5), (300, 0.0), (300, 0.8), (20_000, 0.3)):
