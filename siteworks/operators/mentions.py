name_mentions: drop word pairs without a name before the shuffle

Symptom: name_mentions shuffled ten times as much as it reads, most of it pairs of neighbouring words that no name is filed under.
Evidence: over 0.07 GB the join of the texts' pairs with the filed ones received 19.2 million rows (262 of 724 MB shuffled) and kept 2.5 million.
Fix: the filed pairs set bits in a map of fixed size (at most about 10 MB, however many names there are), and pairs without their bit are dropped where the texts are read. The join still decides what matches.
Effect: at 1 GB of input CPU 1360 -> 1191 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5697 -> 5021 s, shuffle 40.89 -> 27.43 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 7.28 GB, longest task 65 -> 30 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 1255 -> 1414 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -5,6 +5,7 @@ one pair of neighbouring words, the one that the fewest names share. Where a tex
 such a pair, it is cut out as long as the names filed there are, and the cut is looked
 up among the names. However many names share a pair, a place in a text is looked up
 once for each length they have, so no text is compared with one name after another.
+Most pairs in texts have no name filed under them. A small map tells, before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from siteworks.session import materialize
 WORD = r"\p{L}\p{M}\p{Nd}"
 # A whole word, or a single sign between words, with one of the spaces before it.
 PART = rf" *?( ?(?:[{WORD}]+|[^{WORD} ]))"
+# Rows of 64 bits in the map of the filed pairs. It takes at most some 10 MB, however many names there are.
+MAP_ROWS = 1 << 18
 
 
 def _parts(text: Column) -> Column:
@@ -49,6 +52,17 @@ def _filed(names: DataFrame) -> DataFrame:
     return rarest.select("rare.paire", "rare.place", "taille").distinct()
 
 
+def _likely(held: DataFrame, filed: DataFrame) -> DataFrame:
+    """``held`` without most of the rows whose ``paire`` is not in ``filed``.
+
+    Each filed pair, which is a hash, sets one bit of the map. A pair may share its bit with
+    another one, so some rows stay that match nothing, but none that matches is dropped.
+    """
+    row, bit = F.pmod(F.shiftright("paire", 6), F.lit(MAP_ROWS)), F.pmod("paire", F.lit(64)).cast("int")
+    bits = filed.groupBy(row.alias("_row")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits"))
+    return held.join(F.broadcast(bits), (row == F.col("_row")) & (F.getbit("_bits", bit) == 1)).select(*held.columns)
+
+
 def name_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Every entity whose name occurs in a text.
 
@@ -56,16 +70,16 @@ def name_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     (entite, entite_id, nom). White space counts as one space and case is ignored;
     accents matter. A name inside a longer word or number is no mention. Blank and NULL
     names are never mentioned, NULL texts mention nothing, and namesakes each get a row.
-    The parts of the texts are staged, so call this within ``staging``.
+    The parts of the texts and the filed pairs are staged, so call this within ``staging``.
     """
     texts = materialize(texts.select("origine", "origine_id", _parts(F.col("texte")).alias("parties")))
     names = names.select("entite", "entite_id", _parts(F.col("nom")).alias("parties")).where(F.size("parties") > 0).withColumn(
         "cherche", F.ltrim(F.array_join("parties", "")))
-    filed, places = _filed(names), _keys(texts, "origine", "origine_id")
+    filed, places = materialize(_filed(names)), _keys(texts, "origine", "origine_id")
     held = places.select("origine", "origine_id", "ici", "paire").where("paire is not null")
     if not names.where(F.size("parties") == 1).isEmpty():
         held = held.unionByName(places.select("origine", "origine_id", "ici", F.col("seule").alias("paire")))
-    cuts = held.join(filed, "paire").select("origine", "origine_id", (F.col("ici") - F.col("place")).alias("debut"), "taille")
+    cuts = _likely(held, filed).join(filed, "paire").select("origine", "origine_id", (F.col("ici") - F.col("place")).alias("debut"), "taille")
     first, end = F.col("debut"), F.col("debut") + F.col("taille")
     # A word that touches the cut makes it a part of something longer.
     joined = (~F.startswith(F.get("parties", first), F.lit(" ")) & F.regexp_like(F.get("parties", first - 1), F.lit(rf"[{WORD}]$"))

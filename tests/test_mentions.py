@@ -3,7 +3,9 @@
 import random
 import unicodedata
 
-from siteworks.operators.mentions import _filed, name_mentions
+from pyspark.sql import functions as F
+
+from siteworks.operators.mentions import _filed, _likely, name_mentions
 from siteworks.session import staging
 
 
@@ -56,3 +58,23 @@ def test_names_that_share_their_words_are_looked_up_together(spark):
     assert filed.count() <= 24
     got, want = found(spark, ["voir x3  NORD y7", "x3 nord y77", "x1 nord y2 nord y3"], [name for name, _ in names])
     assert got == want and len(got) == 2
+
+
+def test_places_that_no_name_is_filed_under_are_dropped_before_the_join(spark):
+    held = spark.range(20000).select("id", F.xxhash64("id").alias("paire"))
+    filed = held.where("id % 100 = 7").select("paire")
+    kept = {r.id for r in _likely(held, filed).collect()}
+    assert set(range(7, 20000, 100)) <= kept and len(kept) < 220
+    assert _likely(held, filed.limit(0)).isEmpty()
+    # Every bit of a row of the map is told apart, the sign of a number too.
+    numbers = spark.range(-64, 64).select(F.col("id").alias("paire"))
+    assert all(_likely(numbers, numbers.where(F.col("paire") == n)).collect() == [(n,)] for n in (-64, -1, 0, 63))
+
+
+def test_texts_that_share_an_id_or_have_none(spark):
+    texts = spark.createDataFrame([("note", 1, "voir lot 1"), ("note", 1, "voir lot 1"), ("note", 1, "puis lot 2"), ("mot", 1, "lot 3"), ("note", None, "lot 1")],
+                                  "origine string, origine_id bigint, texte string")
+    names = spark.createDataFrame([("nom", i, f"lot {i}") for i in (1, 2, 2, 3)] + [("nom", None, "voir lot")], "entite string, entite_id bigint, nom string")
+    with staging(spark):
+        got = [tuple(r) for r in name_mentions(texts, names).collect()]
+    assert sorted(got, key=repr) == sorted([("note", 1, "nom", None), ("note", 1, "nom", 1), ("note", 1, "nom", 2), ("note", 1, "nom", 2), ("mot", 1, "nom", 3)], key=repr)
