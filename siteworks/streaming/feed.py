stream_notification_feed: keep only read marks of the request log

Symptom: each micro-batch of stream_notification_feed is kept in memory for two passes, one for read marks and one for notifications, together with every logged request and its body.
Evidence: over 0.03 GB the kept micro-batch took 189 MB and both passes read all of it, though 24,344 of 400,000 requests can mark anything. The files themselves were read once.
Fix: requests that cannot mark a notification are dropped as the log is read, before the micro-batch is kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 447 -> 432 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.66 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1391 -> 1495 s, shuffle 7.24 -> 7.30 GB, spill 0.65 -> 0.50 GB, read 24.56 -> 16.36 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 413 -> 424 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -18,12 +18,17 @@ NOTE = SCHEMAS["notifications"].names
 ONE, ALL = "/api/notifications/:id/lu", "/api/notifications/tous/lus"
 
 
+def _asking_to_mark(requests: DataFrame) -> DataFrame:
+    """The few requests of the log that may mark notifications as read."""
+    return requests.where((F.col("method") == "PUT") & F.col("path").startswith("/api/notifications/"))
+
+
 def read_marks(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Accepted 'mark as read' requests as (utilisateur_id, id, jusqu_a).
 
     A mark names one notification, or with a NULL id all created up to ``jusqu_a``.
     """
-    asked = parse_requests(requests.where((F.col("method") == "PUT") & F.col("path").startswith("/api/notifications/")))
+    asked = parse_requests(_asking_to_mark(requests))
     allowed = with_decisions(asked.where(F.col("route").isin(ONE, ALL)), users).where("decision = 200")
     return _merged_marks(allowed.select(F.col("actor_id").alias("utilisateur_id"), F.when(F.col("route") == ONE, F.col("cible")).alias("id"),
                                         F.col("received_at").alias("jusqu_a")))
@@ -56,7 +61,8 @@ def run_notification_feed(spark: SparkSession, location: str, out: str, n: int =
     """
     notes = read_stream(spark, "notifications", location, max_files).select(F.struct(*NOTE).alias("note"))
     asked = SCHEMAS["api_requests"].names
-    requests = read_stream(spark, "api_requests", location, max_files).select(F.struct(*asked).alias("requete"))
+    # A micro-batch is kept for two passes, so the other requests are dropped as they are read.
+    requests = _asking_to_mark(read_stream(spark, "api_requests", location, max_files)).select(F.struct(*asked).alias("requete"))
     users = scan_table(spark, "utilisateurs", location)
     feed, marks = VersionedTable(spark, f"{out}/fil"), VersionedTable(spark, f"{out}/marques")
 

@@ -9,6 +9,7 @@ import pytest
 
 from siteworks.operators.activity import latest_notifications
 from siteworks.sources.tables import load_tables, table_path
+from siteworks.streaming import feed as feed_module
 from siteworks.streaming.feed import run_notification_feed
 from tests.compare import rows_of
 from tests.frames import T0, table
@@ -58,3 +59,24 @@ def test_without_marks_it_is_the_batch_feed(spark, data_dir):
         given.get(name).write.parquet(table_path(src, name))
     table(spark, "api_requests", []).write.parquet(table_path(src, "api_requests"))
     assert rows_of(run_notification_feed(spark, src, out)) == rows_of(latest_notifications(given))
+
+
+def test_only_requests_that_may_mark_are_kept(spark, monkeypatch):
+    src, out, kept = tempfile.mkdtemp(prefix="notes-"), tempfile.mkdtemp(prefix="feed-"), []
+    # Made-up requests; only the first two and the last may mark something.
+    asked = [("PUT", "/api/notifications/1/lu"), ("PUT", "/api/notifications/tous/lus"), ("POST", "/api/depenses"), (None, "/api/notifications/1/lu"),
+             ("PUT", None), ("GET", "/api/notifications/1/lu"), ("PUT", "/api/notifications/9/lu")]
+    table(spark, "api_requests", [{"seq": i, "received_at": T0, "actor_id": 1, "method": m, "path": p} for i, (m, p) in enumerate(asked)]
+          ).write.parquet(table_path(src, "api_requests"))
+    table(spark, "notifications", [{"id": 1, "utilisateur_id": 1, "created_at": T0}, {"id": 2, "utilisateur_id": 2, "lu": False}, {"id": 3}]
+          ).write.parquet(table_path(src, "notifications"))
+    table(spark, "utilisateurs", [{"id": 1, "statut": "actif"}, {"id": 2, "statut": "actif"}]).write.parquet(table_path(src, "utilisateurs"))
+
+    def seen(requests, users, marks=feed_module.read_marks):
+        kept.extend(r.seq for r in requests.collect())
+        return marks(requests, users)
+
+    monkeypatch.setattr(feed_module, "read_marks", seen)
+    shown = {r.id: (r.utilisateur_id, r.lu, r.rang) for r in run_notification_feed(spark, src, out).collect()}
+    assert shown == {1: (1, True, 1), 2: (2, False, 1), 3: (None, None, 1)}
+    assert sorted(kept) == [0, 1, 6]
