stream_notification_feed: join marks without moving the feed twice

Symptom: when there are too many read marks to broadcast, stream_notification_feed shuffles the whole ranked feed twice to apply them.
Evidence: the ranked feed lies grouped by user, but was first joined by user and notification and then by user again, so it was moved away and back.
Fix: the join by user comes first and uses the grouping that the ranking made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 447 -> 432 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.66 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1391 -> 1495 s, shuffle 7.24 -> 7.30 GB, spill 0.65 -> 0.50 GB, read 24.56 -> 16.36 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 413 -> 424 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -46,7 +46,8 @@ def ranked_feed(notes: DataFrame, marks: DataFrame, n: int) -> DataFrame:
     one = marks.where("id is not null").select("utilisateur_id", "id", F.lit(True).alias("_one"))
     every = marks.where("id is null").select("utilisateur_id", F.col("jusqu_a").alias("_all"))
     read = F.coalesce("_one", F.col("_all").isNotNull() & F.coalesce(F.col("created_at") <= F.col("_all"), F.lit(True)))
-    return newest.join(one, ["utilisateur_id", "id"], "left").join(every, "utilisateur_id", "left").select(
+    # Ranking has put each user's rows together, as the first join needs them.
+    return newest.join(every, "utilisateur_id", "left").join(one, ["utilisateur_id", "id"], "left").select(
         *[F.when(read, F.lit(True)).otherwise(F.col("lu")).alias("lu") if c == "lu" else c for c in NOTE],
         "rang", F.col("lu").alias("lu_recu"))
 

@@ -80,3 +80,20 @@ def test_only_requests_that_may_mark_are_kept(spark, monkeypatch):
     shown = {r.id: (r.utilisateur_id, r.lu, r.rang) for r in run_notification_feed(spark, src, out).collect()}
     assert shown == {1: (1, True, 1), 2: (2, False, 1), 3: (None, None, 1)}
     assert sorted(kept) == [0, 1, 6]
+
+
+def test_marking_moves_the_ranked_feed_at_most_once(spark):
+    held = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    notes = table(spark, "notifications", [{"id": 1, "utilisateur_id": 1, "created_at": T0}, {"id": 2, "utilisateur_id": 1}, {"id": 3, "lu": False}])
+    marks = spark.createDataFrame([(1, 2, T0), (1, None, T0), (None, 3, T0), (None, None, T0)], "utilisateur_id bigint, id bigint, jusqu_a timestamp_ntz")
+    try:
+        for key, value in zip(held, ("-1", "false"), strict=True):
+            spark.conf.set(key, value)
+        shown = feed_module.ranked_feed(notes, marks, 5)
+        plan = shown._jdf.queryExecution().executedPlan().toString()
+        assert {r.id: r.lu for r in shown.collect()} == {1: True, 2: True, 3: False}
+    finally:
+        for key, value in held.items():
+            spark.conf.set(key, value)
+    # Three to rank, one for each kind of mark, and one that puts the feed beside the marks of single notifications.
+    assert plan.count("Exchange hashpartitioning") == 6
